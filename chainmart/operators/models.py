@@ -137,9 +137,12 @@ def wallet_running_values(stg: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
                .withColumn("_off_raw", F.sum("_b_raw").over(before))
                .withColumn("_after", F.coalesce(F.sum("_b_cnt").over(after), F.lit(0)))
                .withColumn("_prev_last", F.lag("_b_last").over(order))
-               .select(key, "_b", "_off_cum", "_off_raw", "_after", "_prev_last"))
+               .select(F.col(key).alias("_k"), F.col("_b").alias("_kb"), "_off_cum", "_off_raw", "_after",
+                       "_prev_last"))
 
-    joined = rows.join(offsets, [key, "_b"], "inner")
+    # NULL-safe on the wallet: rows without a wallet form their own group
+    joined = rows.join(offsets, rows[key].eqNullSafe(offsets["_k"]) & (rows["_b"] == offsets["_kb"]),
+                       "inner").drop("_k", "_kb")
     raw = F.when(F.col("_in_raw").isNull() & F.col("_off_raw").isNull(), F.lit(None).cast(AMOUNT)) \
         .otherwise(exact_add(F.coalesce("_in_raw", F.lit(0)), F.coalesce("_off_raw", F.lit(0))))
     return (joined
