@@ -59,7 +59,7 @@ def plain_decimal_text(c, scale: int = 18) -> Column:
     v = _col(c)
     unscaled = F.try_multiply(v, F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")).cast(WEI)
     digits = F.regexp_replace(F.abs(unscaled).cast("string"), "^-", "")
-    padded = F.lpad(digits, scale + 1, "0")
+    padded = F.when(F.length(digits) <= scale, F.lpad(digits, scale + 1, "0")).otherwise(digits)
     n = F.length(padded)
     whole = padded.substr(F.lit(1), n - scale)
     frac = padded.substr(n - scale + 1, F.lit(scale))
