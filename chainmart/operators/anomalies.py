@@ -99,7 +99,7 @@ def dimension_anomalies(fct: DataFrame, history: DataFrame, run_ts, **kw) -> Dat
         F.map_from_entries(F.collect_list(F.struct("dimension_value", "metric_value"))).alias("_m"))
     filled = runs.select("bucket_end", F.explode(F.array(*[F.lit(v) for v in values])).alias("dimension_value"),
                          "_m").select("bucket_end", "dimension_value",
-                                      F.coalesce(F.col("_m").getItem(F.col("dimension_value")),
+                                      F.coalesce(F.try_element_at(F.col("_m"), F.col("dimension_value")),
                                                  F.lit(0.0)).alias("metric_value"))
     return (score(filled, ["dimension_value"], "bucket_end", **kw).filter(F.col("bucket_end") == run)
             .select("dimension_value", "metric_value", *SCORE_COLUMNS))
