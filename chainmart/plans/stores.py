@@ -92,10 +92,20 @@ def register_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_
     return write_table(out, f"{out_dir}/raw_wallets")
 
 
-def monitored_wallets(spark: SparkSession, base: str, list_limit: int = 1000, fetch_limit: int = 100) -> DataFrame:
-    """The wallets to fetch this run: listed, normalised, deduplicated, sorted."""
-    docs = _parsed_wallet_docs(spark, base).filter(F.col("address").isNotNull())
-    listed = docs.orderBy(F.col("address").asc(), F.col("doc_id").asc()).limit(list_limit)
+def monitored_wallets(spark: SparkSession, base: str, list_limit: int = 1000, fetch_limit: int = 100,
+                      fallback: list[str] | None = None) -> DataFrame:
+    """The wallets to fetch this run: listed, normalised, deduplicated, sorted.
+
+    ``fallback`` addresses are used only when the wallet store cannot be
+    read, not when it is empty.
+    """
+    try:
+        docs = _parsed_wallet_docs(spark, base).filter(F.col("address").isNotNull())
+        listed = docs.orderBy(F.col("address").asc(), F.col("doc_id").asc()).limit(list_limit)
+    except Exception:
+        if fallback is None:
+            raise
+        listed = spark.createDataFrame([(a,) for a in fallback], "address string")
     chosen = listed.select(normalized_address("address").alias("address")).filter(F.col("address").isNotNull()) \
         .distinct()
     if fetch_limit > 0:

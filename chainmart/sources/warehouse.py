@@ -67,6 +67,18 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     return df.sparkSession.read.parquet(path)
 
 
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 5000,
+               mode: str = "append") -> None:
+    """Bulk-write rows to a relational warehouse table in batches of ``batch_size``.
+
+    Each task opens its own connection and commits per batch, so the load
+    scales with partitions rather than passing rows through one process.
+    """
+    props = dict(properties or {})
+    props["batchsize"] = str(batch_size)
+    df.write.mode(mode).jdbc(url, table, properties=props)
+
+
 def split_rejects(conformed: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Loadable rows; rejected rows are written apart when a path is given."""
     if quarantine_path:
