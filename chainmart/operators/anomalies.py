@@ -36,18 +36,18 @@ def score(points: DataFrame, keys, bucket: str, value: str = "metric_value", sen
     n = F.count(v).over(w)
     avg = F.avg(v).over(w)
     sd = F.stddev_samp(v).over(w)
-    scored = (points.withColumn("_n", n).withColumn("_avg", avg).withColumn("_sd", sd))
+    scored = points.withColumns({"_n": n, "_avg": avg, "_sd": sd})
     enough = F.col("_n") >= min_points
     z = F.when(enough & (F.col("_sd") != 0), (v - F.col("_avg")) / F.col("_sd"))
     flagged = (F.when(~enough, F.lit(False))
                .when(F.col("_sd") == 0, F.coalesce(v != F.col("_avg"), F.lit(False)))
                .otherwise(F.coalesce(F.abs(z) > sensitivity, F.lit(False))))
-    return (scored
-            .withColumn("training_avg", F.when(enough, F.col("_avg")))
-            .withColumn("training_stddev", F.when(enough, F.col("_sd")))
-            .withColumn("z_score", z)
-            .withColumn("is_anomalous", flagged)
-            .drop("_n", "_avg", "_sd"))
+    return scored.withColumns({
+        "training_avg": F.when(enough, F.col("_avg")),
+        "training_stddev": F.when(enough, F.col("_sd")),
+        "z_score": z,
+        "is_anomalous": flagged,
+    }).drop("_n", "_avg", "_sd")
 
 
 def score_anomalies(history: DataFrame, sensitivity: float = 3.0, training: int = 14,

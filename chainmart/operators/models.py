@@ -117,12 +117,13 @@ def wallet_running_values(stg: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     in_bucket = Window.partitionBy(key, "_b").orderBy(ts.asc_nulls_last(), F.col("transaction_id").asc())
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_bucket = Window.partitionBy(key, "_b")
-    rows = (rows
-            .withColumn("_pos", F.row_number().over(in_bucket))
-            .withColumn("_cnt", F.count(F.lit(1)).over(whole_bucket))
-            .withColumn("_in_cum", F.sum("value_eth_sanitized").over(running))
-            .withColumn("_in_raw", F.sum("value_eth").over(running))
-            .withColumn("_in_prev", F.lag(ts).over(in_bucket)))
+    rows = rows.withColumns({
+        "_pos": F.row_number().over(in_bucket),
+        "_cnt": F.count(F.lit(1)).over(whole_bucket),
+        "_in_cum": F.sum("value_eth_sanitized").over(running),
+        "_in_raw": F.sum("value_eth").over(running),
+        "_in_prev": F.lag(ts).over(in_bucket),
+    })
 
     buckets = (stg.withColumn("_b", _time_bucket(ts, bucket_seconds))
                .withColumn("value_eth_sanitized", sanitized)
@@ -133,10 +134,12 @@ def wallet_running_values(stg: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     after = order.rowsBetween(1, Window.unboundedFollowing)
     offsets = (buckets
-               .withColumn("_off_cum", F.coalesce(F.sum("_b_cum").over(before), F.lit(0).cast(AMOUNT)))
-               .withColumn("_off_raw", F.sum("_b_raw").over(before))
-               .withColumn("_after", F.coalesce(F.sum("_b_cnt").over(after), F.lit(0)))
-               .withColumn("_prev_last", F.lag("_b_last").over(order))
+               .withColumns({
+                   "_off_cum": F.coalesce(F.sum("_b_cum").over(before), F.lit(0).cast(AMOUNT)),
+                   "_off_raw": F.sum("_b_raw").over(before),
+                   "_after": F.coalesce(F.sum("_b_cnt").over(after), F.lit(0)),
+                   "_prev_last": F.lag("_b_last").over(order),
+               })
                .select(F.col(key).alias("_k"), F.col("_b").alias("_kb"), "_off_cum", "_off_raw", "_after",
                        "_prev_last"))
 
@@ -146,11 +149,12 @@ def wallet_running_values(stg: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
     raw = F.when(F.col("_in_raw").isNull() & F.col("_off_raw").isNull(), F.lit(None).cast(AMOUNT)) \
         .otherwise(exact_add(F.coalesce("_in_raw", F.lit(0)), F.coalesce("_off_raw", F.lit(0))))
     return (joined
-            .withColumn("cumulative_volume_eth", exact_add(F.col("_in_cum"), F.col("_off_cum")))
-            .withColumn("running_volume_eth", raw)
-            .withColumn("txn_rank_desc", (F.col("_after") + F.col("_cnt") - F.col("_pos") + 1).cast("int"))
-            .withColumn("prev_tx_timestamp",
-                        F.when(F.col("_pos") == 1, F.col("_prev_last")).otherwise(F.col("_in_prev")))
+            .withColumns({
+                "cumulative_volume_eth": exact_add(F.col("_in_cum"), F.col("_off_cum")),
+                "running_volume_eth": raw,
+                "txn_rank_desc": (F.col("_after") + F.col("_cnt") - F.col("_pos") + 1).cast("int"),
+                "prev_tx_timestamp": F.when(F.col("_pos") == 1, F.col("_prev_last")).otherwise(F.col("_in_prev")),
+            })
             .drop("_b", "_pos", "_cnt", "_in_cum", "_in_raw", "_in_prev",
                   "_off_cum", "_off_raw", "_after", "_prev_last"))
 
@@ -210,10 +214,11 @@ def _wallets_with_totals(ods_w: DataFrame, stg_t: DataFrame) -> DataFrame:
     joined = ods_w.join(totals, "wallet_address", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     zero = F.lit(0).cast(AMOUNT)
-    return (joined
-            .withColumn("actual_tx_count", F.coalesce("actual_tx_count", F.lit(0).cast("bigint")))
-            .withColumn("total_sent_eth", F.when(matched, F.col("total_sent_eth")).otherwise(zero))
-            .withColumn("total_received_eth", F.when(matched, F.col("total_received_eth")).otherwise(zero)))
+    return joined.withColumns({
+        "actual_tx_count": F.coalesce("actual_tx_count", F.lit(0).cast("bigint")),
+        "total_sent_eth": F.when(matched, F.col("total_sent_eth")).otherwise(zero),
+        "total_received_eth": F.when(matched, F.col("total_received_eth")).otherwise(zero),
+    })
 
 
 def int_wallet_transactions(ods_w: DataFrame, stg_t: DataFrame) -> DataFrame:
@@ -229,9 +234,11 @@ def int_wallet_transactions(ods_w: DataFrame, stg_t: DataFrame) -> DataFrame:
 
 
 def _activity(df: DataFrame, run_ts) -> DataFrame:
-    return (df.withColumn("net_balance_eth", exact_sub(F.col("total_received_eth"), F.col("total_sent_eth")))
-            .withColumn("is_active", F.col("actual_tx_count") > 0)
-            .withColumn("dbt_updated_at", ts_lit(run_ts)))
+    return df.withColumns({
+        "net_balance_eth": exact_sub(F.col("total_received_eth"), F.col("total_sent_eth")),
+        "is_active": F.col("actual_tx_count") > 0,
+        "dbt_updated_at": ts_lit(run_ts),
+    })
 
 
 def fct_wallet_activity(int_wallet: DataFrame, run_ts) -> DataFrame:
@@ -305,11 +312,11 @@ def failure_rate_pct(failed: Column, total: Column) -> Column:
 
 def daily_transaction_summary(daily: DataFrame, run_ts) -> DataFrame:
     """Daily aggregates plus successes, failure rate and run time."""
-    return (daily
-            .withColumn("successful_transactions", F.col("transaction_count") - F.col("failed_transactions"))
-            .withColumn("failure_rate_pct", failure_rate_pct(F.col("failed_transactions"), F.col("transaction_count")))
-            .withColumn("dbt_updated_at", ts_lit(run_ts))
-            .select(*SUMMARY_COLUMNS))
+    return daily.withColumns({
+        "successful_transactions": F.col("transaction_count") - F.col("failed_transactions"),
+        "failure_rate_pct": failure_rate_pct(F.col("failed_transactions"), F.col("transaction_count")),
+        "dbt_updated_at": ts_lit(run_ts),
+    }).select(*SUMMARY_COLUMNS)
 
 
 def transactions_append_rows(stg: DataFrame, run_ts) -> DataFrame:

@@ -65,18 +65,21 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_not_null(tables: dict[str, DataFrame], checks) -> DataFrame:
-    """NULL row count per checked column, one aggregate per table."""
-    parts = []
+    """NULL row count per checked column.
+
+    Every table contributes (table, column, is-NULL) flags for its checked
+    columns; one grouped count over their union answers all checks in a
+    single job, combined map-side to one row per check and partition.
+    """
     by_table: dict[str, list[str]] = {}
     for t, c in checks:
         by_table.setdefault(t, []).append(c)
-    for t, cols in by_table.items():
-        agg = tables[t].agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols])
-        parts.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("null_rows"))
-            for c in cols]))))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn("passed", F.col("null_rows") == 0)
+    parts = [tables[t].select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).isNull().alias("_null"))
+        for c in cols]))) for t, cols in by_table.items()]
+    counts = (reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name")
+              .agg(F.count_if("_null").cast("bigint").alias("null_rows")))
+    return counts.withColumn("passed", F.col("null_rows") == 0)
 
 
 def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
@@ -95,8 +98,12 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
             .groupBy(column).agg(F.count(F.lit(1)).alias("occurrences")))
 
 
-def unique_failures(tables: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> DataFrame:
-    """Distinct duplicated values per (table, column), all checks in one aggregate."""
+def unique_failures(tables: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> list[tuple]:
+    """(table, column, "unique", "error", distinct duplicated values) per check.
+
+    All checks are answered by one aggregate over the union of
+    (table, column, value); only the per-check counts reach the driver.
+    """
     parts = [tables[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                               F.col(c).cast("string").alias("value")).filter(F.col("value").isNotNull())
              for t, c in checks]
@@ -104,12 +111,8 @@ def unique_failures(tables: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> DataF
            .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
            .filter(F.col("n") > 1)
            .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
-    spine = reduce(DataFrame.unionByName, [
-        tables[t].sparkSession.range(1).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"))
-        for t, c in checks])
-    return (spine.join(dup, ["table_name", "column_name"], "left")
-            .select("table_name", "column_name", F.lit("unique").alias("check_name"), F.lit("error").alias("severity"),
-                    F.coalesce("failures", F.lit(0).cast("bigint")).alias("failures")))
+    found = {(r["table_name"], r["column_name"]): r["failures"] for r in dup.collect()}
+    return [(t, c, "unique", "error", int(found.get((t, c), 0))) for t, c in checks]
 
 
 def with_status(df: DataFrame) -> DataFrame:

@@ -57,45 +57,48 @@ def build_models(wallets: DataFrame, transactions: DataFrame, run_ts, out_dir: s
 
 def run_checks(models: dict[str, DataFrame], wallets: DataFrame, transactions: DataFrame,
                history: DataFrame | None, run_ts) -> DataFrame:
-    """All declared checks of a build, one row per check with its status."""
+    """All declared checks of a build, one row per check with its status.
+
+    Each group of checks (uniqueness, not-null, accepted values,
+    relationships, each monitor) runs as its own distributed query and
+    yields at most a few dozen rows; only those rows are gathered into the
+    51-row report, so no giant union plan has to be analysed.
+    """
     spark = wallets.sparkSession
     tables = dict(models)
     tables["wallets"] = wallets
     tables["transactions"] = transactions
-    unique = Q.unique_failures(tables)
-    nn = Q.check_not_null(tables, Q.NOT_NULL_CHECKS).select(
-        "table_name", "column_name", F.lit("not_null").alias("check_name"), F.lit("error").alias("severity"),
-        F.col("null_rows").alias("failures"))
-    accepted = Q.check_accepted_values(models["stg_transactions"], "is_error", [True, False]).agg(
-        F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit("stg_transactions").alias("table_name"), F.lit("is_error").alias("column_name"),
-        F.lit("accepted_values").alias("check_name"), F.lit("error").alias("severity"), "failures")
-    rel = Q.check_relationships(models["fct_wallet_activity"], "wallet_id", models["dim_wallets"], "wallet_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit("fct_wallet_activity").alias("table_name"), F.lit("wallet_id").alias("column_name"),
-        F.lit("relationships").alias("check_name"), F.lit("error").alias("severity"), "failures")
+    rows = []
+    rows += Q.unique_failures(tables)
+    rows += [(r["table_name"], r["column_name"], "not_null", "error", r["null_rows"])
+             for r in Q.check_not_null(tables, Q.NOT_NULL_CHECKS).collect()]
+    accepted = Q.check_accepted_values(models["stg_transactions"], "is_error", [True, False]).count()
+    rows.append(("stg_transactions", "is_error", "accepted_values", "error", accepted))
+    orphans = Q.check_relationships(models["fct_wallet_activity"], "wallet_id", models["dim_wallets"],
+                                    "wallet_id").count()
+    rows.append(("fct_wallet_activity", "wallet_id", "relationships", "error", orphans))
 
     if history is None:
         history = spark.createDataFrame([], "metric_id string, table_name string, column_name string, "
-                                        "metric_name string, dimension string, dimension_value string, "
-                                        "bucket_start timestamp_ntz, bucket_end timestamp_ntz, "
-                                        "metric_value double, updated_at timestamp_ntz")
+                                            "metric_name string, dimension string, dimension_value string, "
+                                            "bucket_start timestamp_ntz, bucket_end timestamp_ntz, "
+                                            "metric_value double, updated_at timestamp_ntz")
     stg_t = models["stg_transactions"]
     monitor_out = {
-        "volume_anomalies": (AN.volume_anomalies(models["stg_wallets"], history, run_ts), "bucket_end"),
-        "freshness_anomalies": (AN.freshness_anomalies(stg_t), "bucket_date"),
-        "event_freshness_anomalies": (AN.event_freshness_anomalies(stg_t, run_ts), "bucket_date"),
-        "all_columns_anomalies": (AN.all_columns_anomalies(stg_t), "bucket_date"),
-        "column_anomalies": (AN.column_anomalies(stg_t), "bucket_date"),
-        "dimension_anomalies": (AN.dimension_anomalies(models["fct_wallet_activity"], history, run_ts), None),
+        "volume_anomalies": lambda: (AN.volume_anomalies(models["stg_wallets"], history, run_ts), "bucket_end"),
+        "freshness_anomalies": lambda: (AN.freshness_anomalies(stg_t), "bucket_date"),
+        "event_freshness_anomalies": lambda: (AN.event_freshness_anomalies(stg_t, run_ts), "bucket_date"),
+        "all_columns_anomalies": lambda: (AN.all_columns_anomalies(stg_t), "bucket_date"),
+        "column_anomalies": lambda: (AN.column_anomalies(stg_t), "bucket_date"),
+        "dimension_anomalies": lambda: (AN.dimension_anomalies(models["fct_wallet_activity"], history, run_ts),
+                                        None),
     }
-    monitors = []
     for table_name, column_name, check, severity in Q.MONITORS:
-        scored, bucket = monitor_out[check]
-        monitors.append(Q.newest_bucket_flags(scored, bucket).select(
-            F.lit(table_name).alias("table_name"), F.lit(column_name).cast("string").alias("column_name"),
-            F.lit(check).alias("check_name"), F.lit(severity).alias("severity"), "failures"))
-    report = reduce(DataFrame.unionByName, [unique, nn, accepted, rel, *monitors])
+        scored, bucket = monitor_out[check]()
+        flagged = Q.newest_bucket_flags(scored, bucket).collect()[0]["failures"]
+        rows.append((table_name, column_name, check, severity, flagged))
+    report = spark.createDataFrame(
+        rows, "table_name string, column_name string, check_name string, severity string, failures bigint")
     return Q.with_status(report).select(*Q.REPORT_COLUMNS)
 
 
