@@ -69,7 +69,7 @@ def fetch_wallet_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     store = docs.unionByName(new_wallets)
     G.refresh_fetch_counts(store, outcomes).write.mode("overwrite").parquet(f"{out_dir}/raw_wallets")
 
-    strict = N.normalize_transactions(I.elements(spark, base, "txlist"))
+    strict = write_table(N.normalize_transactions(I.elements(spark, base, "txlist")), f"{out_dir}/normalized")
     strict.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     result = apply_fetched_transactions(R.parse_raw_transactions(I.raw_transaction_docs(spark, base)), strict)
     return write_table(result, f"{out_dir}/raw_transactions")
@@ -163,7 +163,8 @@ def _wallet_batch(spark, base, run_ts, since=None) -> DataFrame:
 def load_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
     """All conformed raw transactions loaded into the warehouse, first writer winning."""
     out_dir = out_dir or new_output_dir(spark, "load_transactions")
-    conformed = W.conform_transactions(I.scanned_transactions(spark, base), run_ts)
+    conformed = write_table(W.conform_transactions(I.scanned_transactions(spark, base), run_ts),
+                            f"{out_dir}/conformed")
     W.split_rejects(conformed, f"{out_dir}/rejected")
     out = G.load_transactions(I.dw_transactions(spark, base), G.transaction_batch(conformed), run_ts)
     return write_table(out, f"{out_dir}/dw_transactions")
@@ -172,7 +173,7 @@ def load_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out
 def load_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
     """All conformed raw wallets upserted into the warehouse by address."""
     out_dir = out_dir or new_output_dir(spark, "load_wallets")
-    conformed = W.conform_wallets(I.scanned_wallets(spark, base), run_ts)
+    conformed = write_table(W.conform_wallets(I.scanned_wallets(spark, base), run_ts), f"{out_dir}/conformed")
     W.split_rejects(conformed, f"{out_dir}/rejected")
     out = G.load_wallets(I.dw_wallets(spark, base), G.wallet_batch(conformed), run_ts)
     return write_table(out, f"{out_dir}/dw_wallets")
@@ -201,12 +202,15 @@ def incremental_sync(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_
     tx_mark = mark_time(marks, "transactions")
     wallet_mark = mark_time(marks, "wallets")
 
-    tx_batch = _transaction_batch(spark, base, run_ts, since=tx_mark)
-    wallet_batch = _wallet_batch(spark, base, run_ts, since=wallet_mark)
-    tx_read = R.changed_since(I.scanned_transactions(spark, base), "fetched_at", tx_mark) \
-        .agg(F.max("fetched_at")).collect()[0][0]
-    wallet_read = R.changed_since(I.scanned_wallets(spark, base), "last_updated", wallet_mark) \
-        .agg(F.max("last_updated")).collect()[0][0]
+    # each delta is parsed once and written; the batch and the new marks read it back
+    tx_delta = write_table(R.changed_since(I.scanned_transactions(spark, base), "fetched_at", tx_mark),
+                           f"{out_dir}/transaction_delta")
+    wallet_delta = write_table(R.changed_since(I.scanned_wallets(spark, base), "last_updated", wallet_mark),
+                               f"{out_dir}/wallet_delta")
+    tx_batch = G.transaction_batch(W.conform_transactions(tx_delta, run_ts))
+    wallet_batch = G.wallet_batch(W.conform_wallets(wallet_delta, run_ts))
+    tx_read = tx_delta.agg(F.max("fetched_at")).collect()[0][0]
+    wallet_read = wallet_delta.agg(F.max("last_updated")).collect()[0][0]
 
     tx = write_table(G.load_transactions(I.dw_transactions(spark, base), tx_batch, run_ts),
                      f"{out_dir}/dw_transactions")

@@ -139,8 +139,10 @@ def refresh_warehouse(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out
     """Full reload of both warehouse tables from the raw stores, then the marts
     and the checks; row counts per table."""
     out_dir = out_dir or new_output_dir(spark, "refresh_warehouse")
-    tx_conf = W.conform_transactions(I.scanned_transactions(spark, base), run_ts)
-    w_conf = W.conform_wallets(I.scanned_wallets(spark, base), run_ts)
+    # parse the raw documents once; quarantine and batch both read the written rows
+    tx_conf = write_table(W.conform_transactions(I.scanned_transactions(spark, base), run_ts),
+                          f"{out_dir}/conformed_transactions")
+    w_conf = write_table(W.conform_wallets(I.scanned_wallets(spark, base), run_ts), f"{out_dir}/conformed_wallets")
     W.split_rejects(tx_conf, f"{out_dir}/rejected_transactions")
     W.split_rejects(w_conf, f"{out_dir}/rejected_wallets")
     tx = write_table(G.load_transactions(I.dw_transactions(spark, base), G.transaction_batch(tx_conf), run_ts),
