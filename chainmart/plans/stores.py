@@ -10,13 +10,12 @@ from chainmart.operators import discovery as D
 from chainmart.operators import merge as G
 from chainmart.operators import normalize as N
 from chainmart.operators import reports as P
-from chainmart.operators.ids import current_max_id
 from chainmart.plans import inputs as I
 from chainmart.session import new_output_dir
 from chainmart.sources import explorer as E
 from chainmart.sources import raw as R
 from chainmart.sources import warehouse as W
-from chainmart.sources.warehouse import TX_COLUMNS, WALLET_COLUMNS, write_table
+from chainmart.sources.warehouse import TX_COLUMNS, write_table
 from chainmart.tables import DEFAULT_RUN_TS, mark_time, ts_lit
 
 FETCHED_COLUMNS = ["hash", "wallet_address", "from_address", "to_address", "value_eth", "value_wei", "gas_used",
