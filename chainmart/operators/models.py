@@ -276,6 +276,21 @@ def wallet_daily_activity(stg: DataFrame) -> DataFrame:
                  F.sum(v).alias("volume_eth")))
 
 
+def wallet_daily_balance(daily_activity: DataFrame) -> DataFrame:
+    """Per wallet and day: net flow (received minus sent) and the running net
+    balance over the wallet's days so far.
+
+    Runs on the per-day grain, so a wallet's window holds one row per active
+    day however many transactions it has. A day whose sent or received sum
+    is NULL has a NULL flow, which the running balance skips.
+    """
+    flow = exact_sub(F.col("received_eth"), F.col("sent_eth"))
+    w = Window.partitionBy("wallet_address").orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
+    return (daily_activity.withColumn("net_flow_eth", flow)
+            .withColumn("net_balance_eth", F.sum("net_flow_eth").over(w).cast(AMOUNT))
+            .select("wallet_address", "activity_date", "tx_count", "net_flow_eth", "net_balance_eth"))
+
+
 # ------------------------------------------------------------- daily marts
 
 def daily_aggregates(stg: DataFrame, distinct_wallets: bool = True) -> DataFrame:

@@ -114,16 +114,48 @@ def normalize_token_transfers(spark: SparkSession, base: str) -> DataFrame:
     return N.normalize_token_transfers(I.elements(spark, base, "tokentx"))
 
 
+def _distinct_token_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted token transfers, one per sighting identity, lowest seq kept."""
+    t = N.normalize_token_transfers(I.elements(spark, base, "tokentx")).filter(F.col("reject_reason").isNull())
+    t = t.withColumn("contract_address", F.lower("contract_address"))
+    key = ["hash", "contract_address", "from_address", "to_address", "value_raw"]
+    return t.groupBy(*key).agg(F.min_by(F.col("value_eth"), F.struct("seq", "position")).alias("value_eth"))
+
+
+def token_wallet_net_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Per address and token contract: transfers, tokens received, sent and net.
+
+    Each distinct transfer is exploded into its two parties (a self-transfer
+    once) and aggregated per (address, contract), so a hot address is
+    combined map-side.
+    """
+    t = _distinct_token_transfers(spark, base)
+    parties = t.select("contract_address", "from_address", "to_address", "value_eth",
+                       F.explode(F.array_distinct(F.array("from_address", "to_address"))).alias("address"))
+    parties = parties.filter(F.col("address").isNotNull() & (F.col("address") != ""))
+    v = F.col("value_eth")
+    zero = F.lit(0).cast("decimal(38,18)")
+    agg = parties.groupBy("address", "contract_address").agg(
+        F.count(F.lit(1)).cast("bigint").alias("transfer_count"),
+        F.try_sum(F.when(F.col("to_address") == F.col("address"), v).otherwise(zero)).alias("received"),
+        F.try_sum(F.when(F.col("from_address") == F.col("address"), v).otherwise(zero)).alias("sent"))
+    return agg.select("address", "contract_address", "transfer_count",
+                      F.col("received").cast("decimal(38,18)").alias("received_amount"),
+                      F.col("sent").cast("decimal(38,18)").alias("sent_amount"),
+                      F.try_subtract(F.col("received").cast("decimal(37,18)"), F.col("sent").cast("decimal(37,18)"))
+                      .cast("decimal(38,18)").alias("net_amount"))
+
+
 def token_transfer_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per token contract: distinct transfers, summed amount, distinct parties.
 
     A transfer seen in several replies counts once, by its lowest-seq sighting.
     """
-    t = N.normalize_token_transfers(I.elements(spark, base, "tokentx")).filter(F.col("reject_reason").isNull())
-    t = t.withColumn("contract_address", F.lower("contract_address"))
-    key = ["hash", "contract_address", "from_address", "to_address", "value_raw"]
-    first = (t.groupBy(*key).agg(F.min_by(F.col("value_eth"), F.struct("seq", "position")).alias("value_eth")))
-    nonempty = lambda c: F.when(F.col(c) != "", F.col(c))
+    first = _distinct_token_transfers(spark, base)
+
+    def nonempty(c):
+        return F.when(F.col(c) != "", F.col(c))
+
     return first.groupBy("contract_address").agg(
         F.count(F.lit(1)).cast("bigint").alias("transfer_count"),
         F.try_sum("value_eth").cast("decimal(38,18)").alias("total_amount"),

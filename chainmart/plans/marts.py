@@ -71,6 +71,11 @@ def wallet_daily_activity(spark: SparkSession, base: str) -> DataFrame:
     return M.wallet_daily_activity(I.stg_transactions(spark, base))
 
 
+def wallet_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per wallet and day: net flow and running net balance."""
+    return M.wallet_daily_balance(M.wallet_daily_activity(I.stg_transactions(spark, base)))
+
+
 def wallet_activity_mart(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Per wallet activity: counts, sent, received, volume, net; written in full."""
     fct = M.fct_wallet_activity(M.int_wallet_transactions(I.ods_wallets(spark, base), I.stg_transactions(spark, base)),

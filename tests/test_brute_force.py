@@ -98,3 +98,31 @@ def test_discovery_rounds_match_breadth_first_search(spark):
         for a in new:
             want[a] = r
     assert got == want
+
+
+def test_token_wallet_net_flows_match_python(spark, sf001):
+    from chainmart.operators import normalize as N
+    from chainmart.plans import ingest, inputs as I
+
+    rows = N.normalize_token_transfers(I.elements(spark, sf001, "tokentx")).filter(
+        F.col("reject_reason").isNull()).collect()
+    first = {}
+    for r in rows:
+        key = (r["hash"], r["contract_address"].lower(), r["from_address"], r["to_address"], r["value_raw"])
+        if key not in first or (r["seq"], r["position"]) < first[key][0]:
+            first[key] = ((r["seq"], r["position"]), r["value_eth"])
+    want = {}
+    for (h, contract, frm, to, raw), (_, v) in first.items():
+        for party in {frm, to}:
+            if not party:
+                continue
+            acc = want.setdefault((party, contract), [0, Decimal(0), Decimal(0)])
+            acc[0] += 1
+            if to == party and v is not None:
+                acc[1] += v
+            if frm == party and v is not None:
+                acc[2] += v
+    got = {(r["address"], r["contract_address"]): [r["transfer_count"], r["received_amount"], r["sent_amount"]]
+           for r in ingest.token_wallet_net_flows(spark, sf001).collect()}
+    assert got == want
+    assert len(got) > 0
