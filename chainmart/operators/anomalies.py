@@ -93,7 +93,8 @@ def dimension_anomalies(fct: DataFrame, history: DataFrame, run_ts, **kw) -> Dat
     new = (fct.groupBy(F.col("is_active").cast("string").alias("dimension_value"))
            .agg(F.count(F.lit(1)).cast("double").alias("metric_value"))
            .select(run.alias("bucket_end"), "dimension_value", "metric_value"))
-    pts = old.unionByName(new)
+    # a measurement without a dimension value belongs to no is_active series
+    pts = old.unionByName(new).filter(F.col("dimension_value").isNotNull())
     values = sorted(r[0] for r in pts.select("dimension_value").distinct().collect() if r[0] is not None)
     runs = pts.groupBy("bucket_end").agg(
         F.map_from_entries(F.collect_list(F.struct("dimension_value", "metric_value"))).alias("_m"))
