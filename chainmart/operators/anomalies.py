@@ -127,15 +127,17 @@ def _freshness_frame(stg: DataFrame) -> DataFrame:
     """Per day of the span: longest gap ending in the day, and the latest time
     at or before the day's end.
 
-    Gaps are found inside hourly groups; the first point of an hour looks
-    back to the last point of the latest earlier non-empty hour, taken from a
-    small per-hour table. A point exactly at midnight closes the previous day.
+    Gaps are found inside one-minute groups, so no task sorts more than a
+    minute of rows; the first point of a minute looks back to the last point
+    of the latest earlier non-empty minute, taken from a per-minute table
+    (one row per active minute). A point exactly at midnight closes the
+    previous day.
     """
     ts = F.col("transaction_timestamp")
     pts = stg.select(ts.alias("t")).filter(F.col("t").isNotNull())
     # the day whose interval (start, end] holds the point
     owner_day = F.to_date(F.col("t") - F.expr("INTERVAL 1 MICROSECOND"))
-    hour = F.date_trunc("HOUR", F.col("t") - F.expr("INTERVAL 1 MICROSECOND"))
+    hour = F.date_trunc("MINUTE", F.col("t") - F.expr("INTERVAL 1 MICROSECOND"))
     pts = pts.withColumn("_h", hour).withColumn("_d", owner_day)
     hours = pts.groupBy("_h").agg(F.max("t").alias("_h_last"), F.first("_d").alias("_d"))
     hours = hours.withColumn("_prev_last", F.lag("_h_last").over(Window.orderBy("_h")))

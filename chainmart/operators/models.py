@@ -9,7 +9,7 @@ Lineage::
                        ods_wallets + fct_wallet_activity -> dim_wallets
 
 Per-wallet running values are computed without putting a whole wallet in
-one task: rows are windowed inside (wallet, time bucket) groups and the
+one task: rows are windowed inside (wallet, minute) groups and the
 totals of earlier buckets are carried in from a much smaller per-bucket
 table. Wallet totals are aggregated before they meet the wallet table, so a
 hot wallet is combined map-side.
@@ -47,8 +47,10 @@ AMOUNT = "decimal(38,18)"
 # Addition of two decimal(38,18) values would drop to 17 places; adding two
 # decimal(37,18) values gives decimal(38,18) exactly.
 _ADDEND = "decimal(37,18)"
-# Width of the time buckets that split a wallet's history for running values.
-DEFAULT_BUCKET_SECONDS = 3600
+# Width of the time buckets that split a wallet's history for running values:
+# small enough that one bucket of the busiest wallet fits a task, large
+# enough that the per-bucket offset table stays far smaller than the rows.
+DEFAULT_BUCKET_SECONDS = 60
 _NULL_TIME_BUCKET = 9223372036854775807
 
 
