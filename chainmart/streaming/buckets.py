@@ -1,0 +1,61 @@
+"""Hash-bucketed state tables for ``foreachBatch`` jobs.
+
+Keys are spread over ``n`` buckets by ``pmod(xxhash64(key), n)``. Batch
+``b`` rewrites only the buckets its rows touch, at ``data/v=<b>/bucket=<k>``,
+and writes a manifest (bucket -> batch that last wrote it) at
+``manifest/v=<b>``. Reading the state of a few keys therefore reads only
+their buckets, and a batch costs time in proportion to what it touches, not
+to the whole state. A retried batch reads manifest ``b - 1`` again and
+rewrites the same version, so it never applies its rows twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BucketedState:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.n = buckets
+
+    def bucket_of(self, df: DataFrame | None = None) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n)).cast("int")
+
+    def manifest(self, batch_id: int) -> dict[int, int]:
+        """Bucket -> version as committed by the batch before ``batch_id``."""
+        if batch_id == 0:
+            return {}
+        rows = self.spark.read.parquet(f"{self.root}/manifest/v={batch_id - 1:012d}").collect()
+        return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def read(self, manifest: dict[int, int], buckets=None) -> DataFrame:
+        """Rows of the given buckets (all buckets when ``buckets`` is None)."""
+        wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+        if not wanted:
+            return self._empty()
+        paths = [f"{self.root}/data/v={v:012d}/bucket={b}" for b, v in sorted(wanted.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """Buckets holding the given keys (one small collect of at most n ints)."""
+        return sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
+
+    def write(self, batch_id: int, manifest: dict[int, int], rows: DataFrame, buckets: list[int]) -> dict[int, int]:
+        """Replace the given buckets with ``rows`` (all rows of those buckets)."""
+        if buckets:
+            (rows.withColumn("bucket", self.bucket_of()).write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.root}/data/v={batch_id:012d}"))
+        new = dict(manifest)
+        for b in buckets:
+            new[b] = batch_id
+        self.spark.createDataFrame(sorted(new.items()) or [], "bucket int, version bigint") \
+            .write.mode("overwrite").parquet(f"{self.root}/manifest/v={batch_id:012d}")
+        return new
