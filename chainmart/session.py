@@ -15,11 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "chainmart") -> SparkSession:
-    """Create or reuse a session with settings suited to these jobs."""
+                  app_name: str = "chainmart", driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session with settings suited to these jobs.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    runs); on a cluster the submit configuration decides.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
