@@ -58,4 +58,16 @@ class BucketedState:
             new[b] = batch_id
         self.spark.createDataFrame(sorted(new.items()) or [], "bucket int, version bigint") \
             .write.mode("overwrite").parquet(f"{self.root}/manifest/v={batch_id:012d}")
+        self.spark.range(1).selectExpr(f"cast({int(batch_id)} as bigint) as batch_id") \
+            .write.mode("overwrite").parquet(f"{self.root}/latest")
         return new
+
+    def read_latest(self) -> DataFrame:
+        """The whole state as committed by the newest batch (empty before any)."""
+        try:
+            row = self.spark.read.parquet(f"{self.root}/latest").collect()
+        except Exception:
+            row = []
+        if not row:
+            return self._empty()
+        return self.read(self.manifest(int(row[0]["batch_id"]) + 1))
