@@ -46,8 +46,10 @@ def eth_to_wei(c) -> Column:
 
 
 def wei_to_eth(c) -> Column:
-    """Base units (``decimal(38,0)``) back to whole units, exactly."""
-    return scale_base_units(_col(c).cast("string"), F.lit(ETH_DECIMALS))
+    """Base units (``decimal(38,0)``) back to whole units, exactly, sign kept."""
+    w = _col(c)
+    magnitude = scale_base_units(F.abs(w).cast("string"), F.lit(ETH_DECIMALS))
+    return F.when(w < 0, -magnitude).otherwise(magnitude)
 
 
 def plain_decimal_text(c, scale: int = 18) -> Column:

@@ -86,7 +86,7 @@ def test_wei_round_trip_and_plain_text(spark):
             continue
         assert r["w"] == r["v"] * 10 ** 18
         assert Decimal(r["s"]) == r["v"] and len(r["s"].split(".")[1]) == 18
-        assert r["back"] is None or r["back"] == r["v"] or r["v"] < 0
+        assert r["back"] == r["v"]
 
 
 def test_address_rules(spark):
