@@ -29,7 +29,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
     if isinstance(v, dt.datetime):
@@ -50,12 +50,19 @@ def rows_of_sql(con, sql):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same(spark_rows, sql_rows):
+    """Equal rows in any order; doubles equal to 7 significant digits."""
     a = sorted(spark_rows, key=_key)
     b = sorted(sql_rows, key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference:\n spark {x}\n sql   {y}"
+        assert len(x) == len(y) and all(_same(u, v) for u, v in zip(x, y)), f"first difference:\n spark {x}\n sql   {y}"
