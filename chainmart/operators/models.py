@@ -307,7 +307,8 @@ def daily_aggregates(stg: DataFrame, distinct_wallets: bool = True) -> DataFrame
              F.try_divide(F.sum(v).cast("double"), F.count(v)).alias("avg_transaction_value_eth"),
              F.sum(F.when(F.col("is_error"), 1).otherwise(0)).cast("bigint").alias("failed_transactions"),
              F.sum("gas_used").alias("total_gas_used"),
-             F.avg("gas_used").alias("avg_gas_used")]
+             # exact integer sum, divided once: independent of partition order
+             F.try_divide(F.sum("gas_used").cast("double"), F.count("gas_used")).alias("avg_gas_used")]
     return (stg.filter(F.col("transaction_timestamp").isNotNull())
             .groupBy(F.to_date("transaction_timestamp").alias("transaction_date"))
             .agg(*aggs))
