@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,9 +109,10 @@ def _history_or_none(spark, base):
 
 
 def _row_counts(tables: dict[str, DataFrame], names, label: str) -> DataFrame:
-    parts = [tables[n].agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             .select(F.lit(n).alias(label), "row_count") for n in names]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per table with its row count; each count is its own small job."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(n, int(tables[n].count())) for n in names]
+    return spark.createDataFrame(rows, f"{label} string, row_count bigint")
 
 
 def transform_and_test(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
