@@ -32,18 +32,20 @@ SECOND_RUN_TS = "2024-05-03 00:00:00"
 def build_models(wallets: DataFrame, transactions: DataFrame, run_ts, out_dir: str) -> dict[str, DataFrame]:
     """Build the ten models in lineage order.
 
-    Staged and operational transactions are written once per run and read
-    back, so that every later model and check reads them instead of
-    recomputing the deduplication and the windows; the four marts are
-    written in full.
+    Staged, operational and intermediate models are written once per run and
+    read back, so that every later model and check reads them instead of
+    recomputing the deduplication, the windows, the joins and the distinct
+    counts; the four marts are written in full.
     """
     m: dict[str, DataFrame] = {}
     m["stg_wallets"] = M.stg_wallets(wallets)
     m["stg_transactions"] = write_table(M.stg_transactions(transactions), f"{out_dir}/stg_transactions")
     m["ods_wallets"] = M.ods_wallets(m["stg_wallets"])
     m["ods_transactions"] = write_table(M.ods_transactions(m["stg_transactions"]), f"{out_dir}/ods_transactions")
-    m["int_wallet_transactions"] = M.int_wallet_transactions(m["ods_wallets"], m["stg_transactions"])
-    m["int_daily_transactions"] = M.int_daily_transactions(m["stg_transactions"])
+    m["int_wallet_transactions"] = write_table(M.int_wallet_transactions(m["ods_wallets"], m["stg_transactions"]),
+                                               f"{out_dir}/int_wallet_transactions")
+    m["int_daily_transactions"] = write_table(M.int_daily_transactions(m["stg_transactions"]),
+                                              f"{out_dir}/int_daily_transactions")
     fct, dim = M.wallet_marts(m["ods_wallets"], m["stg_transactions"], run_ts)
     m["fct_wallet_activity"] = write_table(fct, f"{out_dir}/fct_wallet_activity")
     m["dim_wallets"] = write_table(dim, f"{out_dir}/dim_wallets")
