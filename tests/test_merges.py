@@ -112,3 +112,31 @@ def test_register_wallets_resets_and_inserts(spark):
     assert not out[("b1", B)]["registered"]
     new = out[(None, X)]
     assert new["is_new"] and new["registered"]
+
+
+def test_two_in_order_loads_equal_one_load(spark, sf001):
+    from chainmart.plans import inputs as I
+    from chainmart.sources import warehouse as W
+
+    stored = I.dw_transactions(spark, sf001)
+    conformed = W.conform_transactions(I.scanned_transactions(spark, sf001), RUN2)
+    cut = conformed.agg(F.percentile_approx("fetched_at", 0.5)).collect()[0][0]
+    early = conformed.filter(F.col("fetched_at") <= F.lit(cut))
+    late = conformed.filter(F.col("fetched_at").isNull() | (F.col("fetched_at") > F.lit(cut)))
+    once = G.load_transactions(stored, G.transaction_batch(conformed), RUN2)
+    first = spark.createDataFrame(G.load_transactions(stored, G.transaction_batch(early), RUN2).collect(),
+                                  stored.schema)
+    twice = G.load_transactions(first, G.transaction_batch(late), "2024-02-02 00:00:00")
+    cols = [c for c in stored.columns if c != "loaded_at"]
+    a = sorted(tuple(r) for r in once.select(*cols).collect())
+    b = sorted(tuple(r) for r in twice.select(*cols).collect())
+    assert a == b
+
+
+def test_monitored_wallets_fall_back_only_when_the_store_is_unreadable(spark, tmp_path, sf001):
+    from chainmart.plans import stores
+    fallback = ["  0x" + "B" * 40, "0x" + "a" * 40, "bad"]
+    got = [tuple(r) for r in stores.monitored_wallets(spark, str(tmp_path), fallback=fallback).collect()]
+    assert got == [(1, "0x" + "a" * 40), (2, "0x" + "b" * 40)]
+    real = stores.monitored_wallets(spark, sf001, fallback=fallback).collect()
+    assert len(real) == 100 and "0x" + "a" * 40 not in {r["address"] for r in real}
