@@ -200,8 +200,9 @@ def changed_wallets_since(spark: SparkSession, base: str) -> DataFrame:
 
 def conform_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Scanned raw transactions in warehouse shape; rejected rows quarantined."""
-    out = W.conform_transactions(I.scanned_transactions(spark, base), run_ts).drop("fetched_at")
     out_dir = out_dir or new_output_dir(spark, "conform_transactions")
+    out = W.write_table(W.conform_transactions(I.scanned_transactions(spark, base), run_ts).drop("fetched_at"),
+                        f"{out_dir}/conformed")
     out.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     out.filter(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(f"{out_dir}/loadable")
     return out
@@ -209,8 +210,8 @@ def conform_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS,
 
 def conform_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Scanned raw wallets in warehouse shape; rejected rows quarantined."""
-    out = W.conform_wallets(I.scanned_wallets(spark, base), run_ts)
     out_dir = out_dir or new_output_dir(spark, "conform_wallets")
+    out = W.write_table(W.conform_wallets(I.scanned_wallets(spark, base), run_ts), f"{out_dir}/conformed")
     out.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     out.filter(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(f"{out_dir}/loadable")
     return out
