@@ -58,7 +58,10 @@ def fetch_wallet_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     """
     out_dir = out_dir or new_output_dir(spark, "fetch_wallet_transactions")
     resp = I.responses(spark, base)
-    outcomes = write_table(E.fetch_outcomes(resp, keep_landed_at=True), f"{out_dir}/fetch_outcomes")
+    # each body is parsed once; outcomes and elements both read the parsed replies
+    parsed = write_table(E.with_envelope(resp.select("seq", "wallet_address", "action", "landed_at", "body")),
+                         f"{out_dir}/parsed_replies")
+    outcomes = write_table(E.outcomes_of(parsed, keep_landed_at=True), f"{out_dir}/fetch_outcomes")
 
     docs = _parsed_wallet_docs(spark, base).select("doc_id", "address", "added_at", "last_updated",
                                                    "transaction_count")
@@ -68,7 +71,8 @@ def fetch_wallet_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     store = docs.unionByName(new_wallets)
     G.refresh_fetch_counts(store, outcomes).write.mode("overwrite").parquet(f"{out_dir}/raw_wallets")
 
-    strict = write_table(N.normalize_transactions(I.elements(spark, base, "txlist")), f"{out_dir}/normalized")
+    txlist = E.elements_of(parsed).filter(F.col("action") == "txlist")
+    strict = write_table(N.normalize_transactions(txlist), f"{out_dir}/normalized")
     strict.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     result = apply_fetched_transactions(R.parse_raw_transactions(I.raw_transaction_docs(spark, base)), strict)
     return write_table(result, f"{out_dir}/raw_transactions")

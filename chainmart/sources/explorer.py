@@ -61,13 +61,8 @@ def _is_success() -> Column:
             & F.col("_result").isNotNull())
 
 
-def read_explorer_responses(responses: DataFrame) -> DataFrame:
-    """One row per element of every successful reply, all fields as text.
-
-    Columns: seq, wallet_address, action, position and the element fields.
-    Repeated elements across replies are all kept.
-    """
-    parsed = with_envelope(responses.select("seq", "wallet_address", "action", "landed_at", "body"))
+def elements_of(parsed: DataFrame) -> DataFrame:
+    """Element rows of already parsed replies (see ``with_envelope``)."""
     exploded = (parsed.filter(_is_success())
                 .select("seq", "wallet_address", "action", "landed_at",
                         F.posexplode("_result").alias("position", "_el")))
@@ -78,20 +73,22 @@ def read_explorer_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def read_explorer_responses(responses: DataFrame) -> DataFrame:
+    """One row per element of every successful reply, all fields as text.
+
+    Columns: seq, wallet_address, action, position and the element fields.
+    Repeated elements across replies are all kept.
+    """
+    return elements_of(with_envelope(responses.select("seq", "wallet_address", "action", "landed_at", "body")))
+
+
 def explorer_elements(responses: DataFrame) -> DataFrame:
     """``read_explorer_responses`` without the landing time column."""
     return read_explorer_responses(responses).drop("landed_at")
 
 
-def fetch_outcomes(responses: DataFrame, keep_landed_at: bool = False) -> DataFrame:
-    """Classify each reply as ok, rate_limited, api_error or malformed.
-
-    ok carries the element count, rate_limited and api_error the message
-    ("Unknown error" when absent); malformed covers bodies that are not a
-    JSON object and successes whose result is not an array.
-    """
-    cols = ["seq", "wallet_address", "action", "body"] + (["landed_at"] if keep_landed_at else [])
-    parsed = with_envelope(responses.select(*cols))
+def outcomes_of(parsed: DataFrame, keep_landed_at: bool = False) -> DataFrame:
+    """Outcome rows of already parsed replies (see ``fetch_outcomes``)."""
     env = F.col("_env")
     status_ok = env.getItem("status") == "1"
     result_text = F.lower(env.getItem("result"))
@@ -108,3 +105,14 @@ def fetch_outcomes(responses: DataFrame, keep_landed_at: bool = False) -> DataFr
     if keep_landed_at:
         out.append("landed_at")
     return parsed.select(*out)
+
+
+def fetch_outcomes(responses: DataFrame, keep_landed_at: bool = False) -> DataFrame:
+    """Classify each reply as ok, rate_limited, api_error or malformed.
+
+    ok carries the element count, rate_limited and api_error the message
+    ("Unknown error" when absent); malformed covers bodies that are not a
+    JSON object and successes whose result is not an array.
+    """
+    cols = ["seq", "wallet_address", "action", "body"] + (["landed_at"] if keep_landed_at else [])
+    return outcomes_of(with_envelope(responses.select(*cols)), keep_landed_at)
