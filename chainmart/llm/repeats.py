@@ -102,7 +102,8 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """(doc_id, text_hash, begin, end): byte spans covered by strings of ``length`` bytes that also start elsewhere."""
     spans, blocks = [], _blocks(documents, length, WIDTHS[0])
     for width, part in zip(WIDTHS, (*WIDTHS[1:], None)):
-        shared = blocks.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core")
+        # Written first, so that both sides of the join are plain shuffles and Spark can split a core that is everywhere.
+        shared = staged(blocks.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core"), "shared-cores")
         blocks = staged(blocks.join(shared, "core"), "shared-blocks")
         here = [c for c in blocks.columns if c not in ("core", "whole")]
         classes = blocks.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*here)).alias("one"))
