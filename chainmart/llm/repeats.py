@@ -122,12 +122,12 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     return found
 
 
-def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts anywhere else, in the same text or another.
 
     Texts are taken as UTF-8, null as empty; matches never cross documents and are judged on the input, so all copies
     of a passage go. Returns for each input row document (a struct of all its columns but the text), kept (the bytes
-    left), n_bytes, n_removed and n_spans. Rows that repeat an id and text are copies of each other like any others.
+    left), n_bytes, n_removed and n_spans. With ``whole_characters`` a character goes if one of its bytes does. Rows that repeat an id and text are copies of each other like any others.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -141,7 +141,11 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                 np.add.at(change, span.values.field("begin").to_numpy(), 1)
                 np.add.at(change, np.minimum(span.values.field("end").to_numpy(), len(text)), -1)
                 gone = np.cumsum(change[:-1]) > 0
-                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
+                data = np.frombuffer(text, np.uint8)
+                if whole_characters:
+                    character = np.cumsum(data & 0xC0 != 0x80)
+                    gone = np.isin(character, character[gone])
+                kept.append(data[~gone].tobytes())
                 counts.append((len(text), int(gone.sum()), int((np.diff(gone.view(np.int8), prepend=0) == 1).sum())))
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(kept, pa.binary()),
                                               *(pa.array(x, pa.int64()) for x in zip(*counts))], names=schema.names)
@@ -156,8 +160,8 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
-    """The documents with repeated strings cut out of their texts; characters cut in half at an edge go too."""
-    cut = remove_repeats(documents, length)
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode(F.col("kept"), "UTF-8"), "\uFFFD", "")).otherwise(F.decode("kept", "UTF-8"))
+    """The documents with repeated strings cut out of their texts, down to whole characters."""
+    cut = remove_repeats(documents, length, whole_characters=True)
+    text = F.col("kept").cast("string")
     return cut.select(*[text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else F.col(f"document.`{c}`")
                         for c in documents.columns])

@@ -104,6 +104,15 @@ def test_repeated_strings(spark, monkeypatch, chunk):
         assert (found[i].n_removed, found[i].n_spans) == (gone.sum(), (np.diff(gone.view(np.int8), prepend=0) == 1).sum())
 
 
+def test_cut_texts_have_whole_characters(spark):
+    draw = random.Random(9)
+    shared = "".join(draw.choice("éèü€ß") for _ in range(300))
+    texts = ["é" + shared + "end", "è" + shared + "END", "clean ü"]
+    kept = repeats.without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert all(set(k.text) <= set(t) for k, t in zip(kept, texts)) and [k.text[-3:] for k in kept[:2]] == ["end", "END"]
+    assert len(kept[0].text) <= 5 and kept[2].text == "clean ü"
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 1])
 def test_benchmark_passages(spark, monkeypatch, block_words):
     monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
