@@ -107,7 +107,8 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         blocks = staged(blocks.join(shared, "core"), "shared-blocks")
         here = [c for c in blocks.columns if c not in ("core", "whole")]
         classes = blocks.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*here)).alias("one"))
-        again = blocks.join(classes.filter("n > 1").select("core", "whole"), ["core", "whole"])
+        twice = staged(classes.filter("n > 1").select("core", "whole"), "repeated-strings")
+        again = blocks.join(twice, ["core", "whole"])
         spans.append(again.select(*KEYS, F.greatest("first", F.lit(0)).alias("begin"), (F.col("first") + width - 1 + length).alias("end")))
         if part is None:
             break
