@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.tables import ts_lit
+from chainmart.tables import EPOCH, micros_between, ts_lit
 
 SERIES = ["table_name", "column_name", "metric_name", "dimension", "dimension_value"]
 SCORE_COLUMNS = ["training_avg", "training_stddev", "z_score", "is_anomalous"]
@@ -120,7 +120,7 @@ def _day_spine(pts: DataFrame) -> DataFrame:
 
 def _seconds(a: Column, b: Column) -> Column:
     """``b - a`` in seconds as a double."""
-    return F.timestamp_diff("MICROSECOND", a, b).cast("double") / 1e6
+    return micros_between(a, b).cast("double") / 1e6
 
 
 def _freshness_frame(stg: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def _freshness_frame(stg: DataFrame) -> DataFrame:
     pts = stg.select(ts.alias("t")).filter(F.col("t").isNotNull())
     # the day whose interval (start, end] holds the point
     owner_day = F.to_date(F.col("t") - F.expr("INTERVAL 1 MICROSECOND"))
-    hour = F.date_trunc("MINUTE", F.col("t") - F.expr("INTERVAL 1 MICROSECOND"))
+    hour = F.floor((micros_between(ts_lit(EPOCH), F.col("t")) - 1) / 60_000_000)
     pts = pts.withColumn("_h", hour).withColumn("_d", owner_day)
     hours = pts.groupBy("_h").agg(F.max("t").alias("_h_last"), F.first("_d").alias("_d"))
     hours = hours.withColumn("_prev_last", F.lag("_h_last").over(Window.orderBy("_h")))

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainmart.functions.addresses import ascii_lower, validated_address
-from chainmart.tables import EPOCH, ts_lit
+from chainmart.functions.amounts import exact_add, exact_sub
+from chainmart.tables import EPOCH, micros_between, ts_lit
 
 STG_WALLET_COLUMNS = ["wallet_id", "wallet_address", "transaction_count", "added_at", "last_updated", "loaded_at"]
 STG_TX_COLUMNS = ["transaction_id", "transaction_hash", "wallet_address", "from_address", "to_address",
@@ -44,22 +45,13 @@ SUMMARY_COLUMNS = ["transaction_date", "transaction_count", "unique_wallets", "u
                    "dbt_updated_at"]
 
 AMOUNT = "decimal(38,18)"
-# Addition of two decimal(38,18) values would drop to 17 places; adding two
-# decimal(37,18) values gives decimal(38,18) exactly.
-_ADDEND = "decimal(37,18)"
 # Width of the time buckets that split a wallet's history for running values:
 # small enough that one bucket of the busiest wallet fits a task, large
 # enough that the per-bucket offset table stays far smaller than the rows.
 DEFAULT_BUCKET_SECONDS = 60
-_NULL_TIME_BUCKET = 9223372036854775807
-
-
-def exact_add(a: Column, b: Column) -> Column:
-    return (a.cast(_ADDEND) + b.cast(_ADDEND)).cast(AMOUNT)
-
-
-def exact_sub(a: Column, b: Column) -> Column:
-    return (a.cast(_ADDEND) - b.cast(_ADDEND)).cast(AMOUNT)
+# Rows without a time come last and are split by ranges of ids.
+_NULL_TIME_BUCKET = 1 << 62
+_NULL_TIME_IDS = 100_000
 
 
 # ---------------------------------------------------------------- staging
@@ -95,8 +87,9 @@ def stg_transactions(transactions: DataFrame) -> DataFrame:
 # ------------------------------------------------------- per-wallet windows
 
 def _time_bucket(ts: Column, bucket_seconds: int) -> Column:
-    secs = F.timestamp_diff("SECOND", ts_lit(EPOCH), ts)
-    return F.coalesce(F.floor(secs / F.lit(bucket_seconds)).cast("bigint"), F.lit(_NULL_TIME_BUCKET))
+    micros = micros_between(ts_lit(EPOCH), ts)
+    return F.coalesce(F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("bigint"),
+                      F.lit(_NULL_TIME_BUCKET) + F.floor(F.col("transaction_id") / _NULL_TIME_IDS))
 
 
 def wallet_running_values(stg: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
@@ -134,12 +127,12 @@ def wallet_running_values(stg: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_S
                     F.count(F.lit(1)).alias("_b_cnt"), F.max(ts).alias("_b_last")))
     order = Window.partitionBy(key).orderBy("_b")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (buckets
                .withColumns({
                    "_off_cum": F.coalesce(F.sum("_b_cum").over(before), F.lit(0).cast(AMOUNT)),
                    "_off_raw": F.sum("_b_raw").over(before),
-                   "_after": F.coalesce(F.sum("_b_cnt").over(after), F.lit(0)),
+                   "_after": F.sum("_b_cnt").over(Window.partitionBy(key)) - F.sum("_b_cnt").over(upto),
                    "_prev_last": F.lag("_b_last").over(order),
                })
                .select(F.col(key).alias("_k"), F.col("_b").alias("_kb"), "_off_cum", "_off_raw", "_after",

@@ -65,20 +65,17 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_not_null(tables: dict[str, DataFrame], checks) -> DataFrame:
-    """NULL row count per checked column.
+    """NULL row count per checked column, also of empty tables.
 
-    Every table contributes (table, column, is-NULL) flags for its checked
-    columns; one grouped count over their union answers all checks in a
-    single job, combined map-side to one row per check and partition.
+    One aggregate per table counts for all its checked columns.
     """
     by_table: dict[str, list[str]] = {}
     for t, c in checks:
         by_table.setdefault(t, []).append(c)
-    parts = [tables[t].select(F.inline(F.array(*[
-        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).isNull().alias("_null"))
+    parts = [tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).select(F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("null_rows"))
         for c in cols]))) for t, cols in by_table.items()]
-    counts = (reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name")
-              .agg(F.count_if("_null").cast("bigint").alias("null_rows")))
+    counts = reduce(DataFrame.unionByName, parts)
     return counts.withColumn("passed", F.col("null_rows") == 0)
 
 

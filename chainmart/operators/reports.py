@@ -98,10 +98,11 @@ def recently_loaded_count(transactions: DataFrame, now, minutes: int = 5) -> Dat
 
 
 def table_counts(raw_wallets: DataFrame, raw_transactions: DataFrame) -> DataFrame:
-    """Exact document count per raw table."""
-    u = (raw_wallets.select(F.lit("wallets").alias("table_name"))
-         .unionByName(raw_transactions.select(F.lit("transactions").alias("table_name"))))
-    return u.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    """Exact document count per raw table, 0 for an empty one."""
+    def counted(table: DataFrame, name: str) -> DataFrame:
+        return table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+
+    return counted(raw_wallets, "wallets").unionByName(counted(raw_transactions, "transactions"))
 
 
 def raw_stats(raw_wallets: DataFrame, parsed_transactions: DataFrame) -> DataFrame:

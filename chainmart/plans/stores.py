@@ -63,12 +63,10 @@ def fetch_wallet_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
                          f"{out_dir}/parsed_replies")
     outcomes = write_table(E.outcomes_of(parsed, keep_landed_at=True), f"{out_dir}/fetch_outcomes")
 
-    docs = _parsed_wallet_docs(spark, base).select("doc_id", "address", "added_at", "last_updated",
-                                                   "transaction_count")
+    docs = _parsed_wallet_docs(spark, base)
     requested = resp.select(F.col("wallet_address").alias("address"), F.lit("fetch").alias("kind"))
-    new_wallets = G.ensure_wallets(docs, requested, run_ts).select(
-        F.lit(None).cast("string").alias("doc_id"), "address", "added_at", "last_updated", "transaction_count")
-    store = docs.unionByName(new_wallets)
+    new_wallets = G.ensure_wallets(docs, requested, run_ts).select("address", "added_at", "last_updated", "transaction_count")
+    store = docs.unionByName(new_wallets, allowMissingColumns=True)
     G.refresh_fetch_counts(store, outcomes).write.mode("overwrite").parquet(f"{out_dir}/raw_wallets")
 
     txlist = E.elements_of(parsed).filter(F.col("action") == "txlist")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,9 +105,12 @@ def run_checks(models: dict[str, DataFrame], wallets: DataFrame, transactions: D
 
 
 def _history_or_none(spark, base):
+    """The stored measurements, or None when there is no such table yet; an unreadable one is an error."""
     try:
         return I.monitor_history(spark, base)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -3,7 +3,7 @@
 Jobs never assume a session time zone: every timestamp is ``timestamp_ntz``
 and literals are built from text. Intermediate and output tables go under
 the shared folder named by ``spark.checkpoint.dir``; only when a session has
-none (local runs and tests) is a private one created.
+none and runs on one machine is a private one created.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). If
-    neither is set, a private folder is made and registered as the
-    checkpoint folder, which is only suitable for single-machine runs.
+    neither is set, a single-machine session gets a private folder; on a
+    cluster, where executors would not see it, that is an error.
     """
     sc = spark.sparkContext
     current = None
@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="chainmart-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -3,8 +3,9 @@
 A reply body is ``{"status", "message", "result"}`` with every value as text;
 ``result`` is an array of transaction elements on success and error text
 otherwise. Each reply is parsed once as a map (to tell a JSON object from
-anything else) and once with ``result`` typed as an array of text maps (to
-tell an array from text). Nothing is fetched here: replies are read from
+anything else) and once with ``result`` typed as an array of texts (to tell
+an array from text). Each element is then parsed on its own, so that one that
+is not an object leaves the others alone: its fields are all NULL. Nothing is fetched here: replies are read from
 where they landed.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENVELOPE = "map<string,string>"
-TYPED_RESULT = "struct<result:array<map<string,string>>>"
+TYPED_RESULT = "struct<result:array<string>>"
 
 # Element field names as the explorer writes them, and the column each becomes.
 ELEMENT_FIELDS = [
@@ -50,7 +51,7 @@ def _result_array(body: Column) -> Column:
 
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Adds ``_env`` (the body as a text map, NULL unless a JSON object) and
-    ``_result`` (the result as an array of element maps, NULL unless an array)."""
+    ``_result`` (the result as an array of element texts, NULL unless an array)."""
     return (responses
             .withColumn("_env", _envelope(F.col("body")))
             .withColumn("_result", F.when(F.col("_env").isNotNull(), _result_array(F.col("body")))))
@@ -65,7 +66,8 @@ def elements_of(parsed: DataFrame) -> DataFrame:
     """Element rows of already parsed replies (see ``with_envelope``)."""
     exploded = (parsed.filter(_is_success())
                 .select("seq", "wallet_address", "action", "landed_at",
-                        F.posexplode("_result").alias("position", "_el")))
+                        F.posexplode("_result").alias("position", "_text"))
+                .withColumn("_el", F.from_json("_text", ENVELOPE)))
     return exploded.select(
         "seq", "wallet_address", "action", F.col("position").cast("int").alias("position"),
         *[F.col("_el").getItem(src).alias(dst) for src, dst in ELEMENT_FIELDS],

@@ -87,10 +87,10 @@ def split_rejects(conformed: DataFrame, quarantine_path: str | None = None) -> D
 
 
 def _iso_time(c: str):
-    base = F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(F.col(c), "SSSSSS")
-    return F.when(F.col(c).isNotNull(),
-                  F.concat(base, F.when(micros != "000000", F.concat(F.lit("."), micros)).otherwise(F.lit(""))))
+    """ISO-8601 text of a time without zone, whatever the session's zone."""
+    parts = F.split(F.regexp_replace(F.col(c).cast("timestamp_ntz").cast("string"), " ", "T"), "[.]")
+    return F.when(F.size(parts) > 1, F.concat(F.get(parts, F.lit(0)), F.lit("."), F.rpad(F.get(parts, F.lit(1)), 6, "0"))) \
+        .otherwise(F.get(parts, F.lit(0)))
 
 
 def transactions_json(transactions: DataFrame) -> DataFrame:

@@ -28,14 +28,27 @@ def ts_lit(value) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+# Last whole epoch second that a timestamp in microseconds can hold.
+MAX_EPOCH_SECONDS = (2 ** 63 - 1) // 10 ** 6 - 1
+
+
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Whole epoch seconds as UTC ``timestamp_ntz``, independent of the session zone."""
-    return ts_lit(EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    """Whole epoch seconds (not negative) as UTC ``timestamp_ntz``, independent
+    of the session zone; NULL beyond what the type holds."""
+    held = F.when(seconds <= MAX_EPOCH_SECONDS, seconds)
+    return ts_lit(EPOCH) + F.make_dt_interval(F.floor(held / 86400).cast("int"), F.lit(0), F.lit(0),
+                                              (held % 86400).cast("decimal(18,6)"))
+
+
+def micros_between(a: Column, b: Column) -> Column:
+    """Microseconds from ``a`` to ``b`` (``timestamp_ntz``). ``timestamp_diff``
+    would take both through the session zone and its clock changes."""
+    return ((b - a).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
 def ts_to_epoch_seconds(ts: Column) -> Column:
     """Seconds since the epoch of a ``timestamp_ntz`` as a double, zone-independent."""
-    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), ts).cast("double") / 1e6
+    return micros_between(ts_lit(EPOCH), ts).cast("double") / 1e6
 
 
 def mark_time(sync_marks: DataFrame, mark_id: str):

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from chainmart.functions import addresses as A
-from chainmart.functions.amounts import eth_to_wei, plain_decimal_text, scale_base_units, wei_to_eth
+from chainmart.functions.amounts import MAX_WHOLE, eth_to_wei, plain_decimal_text, scale_base_units, wei_to_eth
 from chainmart.functions.keys import surrogate_key
 from chainmart.operators import normalize as N
 from chainmart.sources import explorer as E
@@ -69,7 +69,7 @@ def test_scaling_rules(spark):
     df = spark.createDataFrame(
         [("1", 18), ("1234567890123456789", 18), ("15", 19), ("25", 19), ("99999999999999999999", 1),
          ("9999999999999999999", 0), ("12", None), ("-1", 18), ("1e3", 0), ("7", 0)], "v string, d int")
-    got = [r[0] for r in df.select(scale_base_units(F.col("v"), F.col("d"))).collect()]
+    got = [r[0] for r in df.select(scale_base_units(F.col("v"), F.col("d"), MAX_WHOLE)).collect()]
     assert got == [Decimal("0.000000000000000001"), Decimal("1.234567890123456789"), Decimal("0.000000000000000002"),
                    Decimal("0.000000000000000003"), None, Decimal("9999999999999999999"), None, None, None,
                    Decimal(7)]
