@@ -35,7 +35,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     return RollingHash(data).of(edges[::2], edges[1::2])
 
 
-def index_documents(documents: DataFrame, run_bytes: int = 8 << 20) -> DataFrame:
+def index_documents(documents: DataFrame, run_bytes: int = 4 << 20) -> DataFrame:
     """Positional inverted index of ``documents``: one row for each run of about ``run_bytes`` of text."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=run_bytes):
