@@ -259,11 +259,11 @@ def upsert_discovered_wallets(docs: DataFrame, counts: DataFrame, run_ts) -> Dat
         "doc_id", "address", "added_at",
         F.when(hit, run).otherwise(F.col("last_updated")).alias("last_updated"),
         F.when(hit, F.col("_n").cast("int")).otherwise(F.col("transaction_count")).alias("transaction_count"),
-        hit.alias("touched"))
+        "balance_eth", hit.alias("touched"))
     new = (counts.join(docs.select("address").filter(F.col("address").isNotNull()).distinct(), "address", "left_anti")
            .select(F.lit(None).cast("string").alias("doc_id"), "address", run.alias("added_at"),
                    run.alias("last_updated"), F.col("tx_count").cast("int").alias("transaction_count"),
-                   F.lit(True).alias("touched")))
+                   F.lit(None).cast("double").alias("balance_eth"), F.lit(True).alias("touched")))
     return existing.unionByName(new)
 
 

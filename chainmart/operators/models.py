@@ -204,8 +204,19 @@ def wallet_transaction_totals(stg: DataFrame) -> DataFrame:
     )
 
 
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """One row per wallet address from totals of separate sets of its rows."""
+    return totals.groupBy("wallet_address").agg(
+        *[F.sum(c).alias(c) for c in ("actual_tx_count", "total_sent_eth", "total_received_eth", "total_volume_eth")],
+        F.min("first_transaction_at").alias("first_transaction_at"),
+        F.max("last_transaction_at").alias("last_transaction_at"), F.lit(True).alias("_matched"))
+
+
 def _wallets_with_totals(ods_w: DataFrame, stg_t: DataFrame) -> DataFrame:
-    totals = wallet_transaction_totals(stg_t.filter(F.col("wallet_address").isNotNull()))
+    return _join_totals(ods_w, wallet_transaction_totals(stg_t.filter(F.col("wallet_address").isNotNull())))
+
+
+def _join_totals(ods_w: DataFrame, totals: DataFrame) -> DataFrame:
     joined = ods_w.join(totals, "wallet_address", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     zero = F.lit(0).cast(AMOUNT)
@@ -241,6 +252,12 @@ def fct_wallet_activity(int_wallet: DataFrame, run_ts) -> DataFrame:
     return _activity(int_wallet, run_ts).select(*FCT_COLUMNS)
 
 
+def activity_from_totals(ods_w: DataFrame, totals: DataFrame, run_ts) -> DataFrame:
+    """The activity fact of some wallets from ready totals per address."""
+    return _activity(_join_totals(ods_w, totals).withColumnRenamed("transaction_count", "expected_tx_count"),
+                     run_ts).select(*FCT_COLUMNS)
+
+
 def dim_wallets(ods_w: DataFrame, fct: DataFrame) -> DataFrame:
     """Wallet attributes joined with activity totals on ``wallet_id``."""
     acts = fct.select("wallet_id", "actual_tx_count", "total_sent_eth", "total_received_eth", "net_balance_eth",

@@ -48,6 +48,23 @@ def apply_fetched_transactions(parsed_docs: DataFrame, strict: DataFrame) -> Dat
     return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*FETCHED_COLUMNS)
 
 
+def apply_replies(replies: DataFrame, transaction_docs: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Landed replies applied to the parsed raw transaction store.
+
+    Writes one outcome per reply, the rejected elements with a reason and the
+    new store; returns the outcomes and the store, whose document ids are its hashes.
+    """
+    # each body is parsed once; outcomes and elements both read the parsed replies
+    parsed = write_table(E.with_envelope(replies.select("seq", "wallet_address", "action", "landed_at", "body")),
+                         f"{out_dir}/parsed_replies")
+    outcomes = write_table(E.outcomes_of(parsed, keep_landed_at=True), f"{out_dir}/fetch_outcomes")
+    txlist = E.elements_of(parsed).filter(F.col("action") == "txlist")
+    strict = write_table(N.normalize_transactions(txlist), f"{out_dir}/normalized")
+    strict.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    store = apply_fetched_transactions(transaction_docs, strict).withColumn("doc_id", F.col("hash"))
+    return outcomes, write_table(store, f"{out_dir}/raw_transactions")
+
+
 def fetch_wallet_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS,
                               out_dir: str | None = None) -> DataFrame:
     """Apply every landed reply to the raw stores.
@@ -58,22 +75,14 @@ def fetch_wallet_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     """
     out_dir = out_dir or new_output_dir(spark, "fetch_wallet_transactions")
     resp = I.responses(spark, base)
-    # each body is parsed once; outcomes and elements both read the parsed replies
-    parsed = write_table(E.with_envelope(resp.select("seq", "wallet_address", "action", "landed_at", "body")),
-                         f"{out_dir}/parsed_replies")
-    outcomes = write_table(E.outcomes_of(parsed, keep_landed_at=True), f"{out_dir}/fetch_outcomes")
+    outcomes, result = apply_replies(resp, R.parse_raw_transactions(I.raw_transaction_docs(spark, base)), out_dir)
 
     docs = _parsed_wallet_docs(spark, base)
     requested = resp.select(F.col("wallet_address").alias("address"), F.lit("fetch").alias("kind"))
     new_wallets = G.ensure_wallets(docs, requested, run_ts).select("address", "added_at", "last_updated", "transaction_count")
     store = docs.unionByName(new_wallets, allowMissingColumns=True)
     G.refresh_fetch_counts(store, outcomes).write.mode("overwrite").parquet(f"{out_dir}/raw_wallets")
-
-    txlist = E.elements_of(parsed).filter(F.col("action") == "txlist")
-    strict = write_table(N.normalize_transactions(txlist), f"{out_dir}/normalized")
-    strict.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    result = apply_fetched_transactions(R.parse_raw_transactions(I.raw_transaction_docs(spark, base)), strict)
-    return write_table(result, f"{out_dir}/raw_transactions")
+    return result.select(*FETCHED_COLUMNS)
 
 
 def upsert_raw_transactions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -128,7 +137,7 @@ def upsert_discovered_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     counts = D.counterparty_tx_counts(D.discover_counterparties(I.elements(spark, base)),
                                       I.scanned_transactions(spark, base))
     out = G.upsert_discovered_wallets(_parsed_wallet_docs(spark, base), counts, run_ts)
-    return write_table(out, f"{out_dir}/raw_wallets")
+    return write_table(out, f"{out_dir}/raw_wallets").drop("balance_eth")
 
 
 def ensure_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:

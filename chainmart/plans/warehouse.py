@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainmart.functions.addresses import ascii_lower
+from chainmart.operators import activity as A
 from chainmart.operators import anomalies as AN
 from chainmart.operators import merge as G
 from chainmart.operators import models as M
 from chainmart.operators import quality as Q
 from chainmart.plans import inputs as I
+from chainmart.plans import stores
 from chainmart.session import new_output_dir
+from chainmart.sources import raw as R
 from chainmart.sources import warehouse as W
 from chainmart.sources.warehouse import write_table
-from chainmart.tables import DEFAULT_RUN_TS, mark_time, ts_lit
+from chainmart.tables import DEFAULT_RUN_TS, EPOCH, mark_time, ts_lit
 
 MODEL_ORDER = ["stg_wallets", "stg_transactions", "ods_wallets", "ods_transactions", "int_wallet_transactions",
                "int_daily_transactions", "fct_wallet_activity", "dim_wallets", "daily_transaction_summary",
@@ -47,9 +49,9 @@ def build_models(wallets: DataFrame, transactions: DataFrame, run_ts, out_dir: s
                                                f"{out_dir}/int_wallet_transactions")
     m["int_daily_transactions"] = write_table(M.int_daily_transactions(m["stg_transactions"]),
                                               f"{out_dir}/int_daily_transactions")
-    fct, dim = M.wallet_marts(m["ods_wallets"], m["stg_transactions"], run_ts)
-    m["fct_wallet_activity"] = write_table(fct, f"{out_dir}/fct_wallet_activity")
-    m["dim_wallets"] = write_table(dim, f"{out_dir}/dim_wallets")
+    m["fct_wallet_activity"] = write_table(M.fct_wallet_activity(m["int_wallet_transactions"], run_ts),
+                                           f"{out_dir}/fct_wallet_activity")
+    m["dim_wallets"] = write_table(M.dim_wallets(m["ods_wallets"], m["fct_wallet_activity"]), f"{out_dir}/dim_wallets")
     m["daily_transaction_summary"] = write_table(
         M.daily_transaction_summary(m["int_daily_transactions"], run_ts), f"{out_dir}/daily_transaction_summary")
     m["transactions_append"] = write_table(M.transactions_append_rows(m["stg_transactions"], run_ts),
@@ -141,27 +143,63 @@ def quality_report(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_di
                        f"{out_dir}/quality_report")
 
 
-def refresh_warehouse(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
-    """Full reload of both warehouse tables from the raw stores, then the marts
-    and the checks; row counts per table."""
-    out_dir = out_dir or new_output_dir(spark, "refresh_warehouse")
+def reload_and_build(scanned_transactions: DataFrame, scanned_wallets: DataFrame, dw_transactions: DataFrame,
+                     dw_wallets: DataFrame, history: DataFrame | None, run_ts, out_dir: str) -> dict[str, DataFrame]:
+    """Load both scanned raw stores in full into the warehouse, then build the
+    models and run the checks; returns every table written."""
     # parse the raw documents once; quarantine and batch both read the written rows
-    tx_conf = write_table(W.conform_transactions(I.scanned_transactions(spark, base), run_ts),
-                          f"{out_dir}/conformed_transactions")
-    w_conf = write_table(W.conform_wallets(I.scanned_wallets(spark, base), run_ts), f"{out_dir}/conformed_wallets")
+    tx_conf = write_table(W.conform_transactions(scanned_transactions, run_ts), f"{out_dir}/conformed_transactions")
+    w_conf = write_table(W.conform_wallets(scanned_wallets, run_ts), f"{out_dir}/conformed_wallets")
     W.split_rejects(tx_conf, f"{out_dir}/rejected_transactions")
     W.split_rejects(w_conf, f"{out_dir}/rejected_wallets")
-    tx = write_table(G.load_transactions(I.dw_transactions(spark, base), G.transaction_batch(tx_conf), run_ts),
+    tx = write_table(G.load_transactions(dw_transactions, G.transaction_batch(tx_conf), run_ts),
                      f"{out_dir}/dw_transactions")
-    wallets = write_table(G.load_wallets(I.dw_wallets(spark, base), G.wallet_batch(w_conf), run_ts),
-                          f"{out_dir}/dw_wallets")
+    wallets = write_table(G.load_wallets(dw_wallets, G.wallet_batch(w_conf), run_ts), f"{out_dir}/dw_wallets")
     models = build_models(wallets, tx, run_ts, f"{out_dir}/models")
-    write_table(run_checks(models, wallets, tx, _history_or_none(spark, base), run_ts), f"{out_dir}/quality_report")
-    tables = {"dw_wallets": wallets, "dw_transactions": tx, **models}
+    write_table(run_checks(models, wallets, tx, history, run_ts), f"{out_dir}/quality_report")
+    return {"dw_wallets": wallets, "dw_transactions": tx, **models}
+
+
+def refresh_warehouse(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Full reload of both warehouse tables from the raw stores, then the marts
+    and the checks; row counts per table."""
+    out_dir = out_dir or new_output_dir(spark, "refresh_warehouse")
+    tables = reload_and_build(I.scanned_transactions(spark, base), I.scanned_wallets(spark, base),
+                              I.dw_transactions(spark, base), I.dw_wallets(spark, base), _history_or_none(spark, base),
+                              run_ts, out_dir)
     return _row_counts(tables, ["dw_wallets", "dw_transactions", "fct_wallet_activity", "dim_wallets",
                                 "daily_transaction_summary"], "table_name")
 
 
+def land_replies(replies: DataFrame, transaction_docs: DataFrame, wallet_docs: DataFrame, dw_transactions: DataFrame,
+                 dw_wallets: DataFrame, history: DataFrame | None, run_ts, out_dir: str) -> DataFrame:
+    """Landed replies through both raw stores and the warehouse to the marts.
+
+    The stores are given parsed, and written in the same shape to
+    ``raw_transactions`` and ``raw_wallets``: a run over what an earlier run
+    wrote gives the same rows. Returns the wallet activity mart.
+    """
+    outcomes, stored = stores.apply_replies(replies, transaction_docs, out_dir)
+    asked = (outcomes.filter((F.col("action") == "txlist") & F.col("wallet_address").isNotNull())
+             .groupBy(F.lower("wallet_address").alias("address")).agg(F.min("landed_at").alias("added_at")))
+    known = wallet_docs.select("address").filter(F.col("address").isNotNull()).distinct()
+    added = (asked.join(known, "address", "left_anti")
+             .withColumns({"last_updated": F.col("added_at"), "transaction_count": F.lit(0)}))
+    wallets = write_table(
+        G.refresh_fetch_counts(wallet_docs.unionByName(added, allowMissingColumns=True), outcomes).drop("refreshed"),
+        f"{out_dir}/raw_wallets")
+    return reload_and_build(
+        stored, R.with_address(wallets), dw_transactions, dw_wallets, history, run_ts, out_dir)["fct_wallet_activity"]
+
+
+def landing_to_marts(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """All landed replies taken to the rebuilt marts and checks in one run."""
+    return land_replies(
+        I.responses(spark, base), R.parse_raw_transactions(I.raw_transaction_docs(spark, base)),
+        R.parse_raw_wallets(I.raw_wallet_docs(spark, base)), I.dw_transactions(spark, base), I.dw_wallets(spark, base),
+        _history_or_none(spark, base), run_ts, out_dir or new_output_dir(spark, "landing_to_marts"))
+
+
 # ------------------------------------------------------ incremental marts
 
 def incremental_daily_summary(stored: DataFrame | None, stg: DataFrame, run_ts) -> DataFrame:
@@ -211,6 +249,27 @@ def transactions_append_run(spark: SparkSession, base: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def wallet_activity_incremental(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The wallet activity mart after a second run that takes in only the rows
+    loaded since the transaction sync mark and what the first run stored."""
+    out_dir = out_dir or new_output_dir(spark, "wallet_activity_incremental")
+    cut = mark_time(I.sync_marks(spark, base), "transactions")
+    old = F.lit(False) if cut is None else F.coalesce("loaded_at", ts_lit(EPOCH)) <= ts_lit(cut)
+    wallets, transactions = I.dw_wallets(spark, base), I.dw_transactions(spark, base)
+
+    staged = write_table(M.stg_transactions(transactions.filter(old)), f"{out_dir}/run1/staged")
+    totals = write_table(A.address_totals(staged), f"{out_dir}/run1/totals")
+    first_wallets = M.ods_wallets(M.stg_wallets(wallets.filter(old)))
+    mart = write_table(M.activity_from_totals(first_wallets, totals, FIRST_RUN_TS), f"{out_dir}/run1/mart")
+    stored = A.StoredActivity(staged, totals, mart)
+
+    new = write_table(M.stg_transactions(transactions.filter(~old)), f"{out_dir}/run2/staged")
+    lost = write_table(A.replaced_addresses(stored, new), f"{out_dir}/run2/replaced")
+    totals = write_table(A.updated_totals(stored, new, lost), f"{out_dir}/run2/totals")
+    new_wallets = M.ods_wallets(M.stg_wallets(wallets.filter(~old)))
+    return write_table(A.updated_mart(stored, totals, new, lost, new_wallets, SECOND_RUN_TS), f"{out_dir}/run2/mart")
+
+
 def stale_daily_summary_days(spark: SparkSession, base: str) -> DataFrame:
     """Days where the incremental summary disagrees with a full recomputation."""
     stored = daily_summary_incremental(spark, base)
@@ -248,7 +307,9 @@ def daily_summary_replayed_runs(spark: SparkSession, base: str, first_run="2024-
 
     # the run that first sees a row: the midnight after its load
     first_seen = F.greatest(F.date_add(F.to_date("loaded_at"), 1), first)
-    seen = (tx.filter(F.col("timestamp").isNotNull())
+    # a copy replaced before that midnight is never staged and moves no date
+    replaced = F.greatest(F.date_add(F.to_date("_next"), 1), first)
+    seen = (copies.filter(F.col("timestamp").isNotNull() & (F.col("_next").isNull() | (replaced > first_seen)))
             .select(first_seen.alias("run"), F.to_date("timestamp").alias("_d"))
             .filter(F.col("run") <= last))
     per_run = seen.groupBy("run").agg(F.max("_d").alias("_max_new"))

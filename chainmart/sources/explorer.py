@@ -89,8 +89,8 @@ def explorer_elements(responses: DataFrame) -> DataFrame:
     return read_explorer_responses(responses).drop("landed_at")
 
 
-def outcomes_of(parsed: DataFrame, keep_landed_at: bool = False) -> DataFrame:
-    """Outcome rows of already parsed replies (see ``fetch_outcomes``)."""
+def outcomes_of(parsed: DataFrame, keep_landed_at: bool = False, extra: list[str] | None = None) -> DataFrame:
+    """Outcome rows of already parsed replies (see ``fetch_outcomes``), with ``extra`` columns of theirs."""
     env = F.col("_env")
     status_ok = env.getItem("status") == "1"
     result_text = F.lower(env.getItem("result"))
@@ -106,7 +106,7 @@ def outcomes_of(parsed: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     out = ["seq", "wallet_address", "action", "outcome", row_count.alias("row_count"), message.alias("message")]
     if keep_landed_at:
         out.append("landed_at")
-    return parsed.select(*out)
+    return parsed.select(*out, *(extra or []))
 
 
 def fetch_outcomes(responses: DataFrame, keep_landed_at: bool = False) -> DataFrame:

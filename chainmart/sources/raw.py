@@ -42,7 +42,11 @@ def parse_raw_wallets(raw: DataFrame) -> DataFrame:
 def scan_raw_wallets(raw: DataFrame, keep_missing_address: bool = False) -> DataFrame:
     """Typed wallet rows; documents without a non-empty address are skipped
     unless ``keep_missing_address``. A missing count becomes 0."""
-    parsed = parse_raw_wallets(raw)
+    return with_address(parse_raw_wallets(raw), keep_missing_address)
+
+
+def with_address(parsed: DataFrame, keep_missing_address: bool = False) -> DataFrame:
+    """Parsed wallet documents as wallet rows (see ``scan_raw_wallets``)."""
     if not keep_missing_address:
         parsed = parsed.filter(F.col("address").isNotNull() & (F.col("address") != ""))
     return parsed.select("doc_id", "address", "added_at", "last_updated",
