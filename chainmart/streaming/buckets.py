@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmart.streaming.state import read_if_written
+
 
 class BucketedState:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str, buckets: int = 64):
@@ -64,10 +66,7 @@ class BucketedState:
 
     def read_latest(self) -> DataFrame:
         """The whole state as committed by the newest batch (empty before any)."""
-        try:
-            row = self.spark.read.parquet(f"{self.root}/latest").collect()
-        except Exception:
-            row = []
-        if not row:
+        latest = read_if_written(self.spark, f"{self.root}/latest")
+        if latest is None:
             return self._empty()
-        return self.read(self.manifest(int(row[0]["batch_id"]) + 1))
+        return self.read(self.manifest(int(latest.collect()[0]["batch_id"]) + 1))
