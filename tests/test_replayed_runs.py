@@ -19,3 +19,16 @@ def test_replayed_runs_match_literal_replay(spark, tmp_path):
            WH.daily_summary_replayed_runs(spark, base, "2024-01-02", "2024-01-25").collect()}
     want = replay_daily_summary(rows, dt.date(2024, 1, 2), dt.date(2024, 1, 25))
     assert got == want
+
+
+def test_a_copy_replaced_before_any_run_moves_no_date(spark, tmp_path):
+    """h1 is loaded twice on one day, first dated 20 January; no run ever stages that copy."""
+    def row(i, name, day, loaded):
+        return (i, name, "w", "w", "x", None, 1, 1, 1, False, dt.datetime(2024, 1, day), loaded)
+
+    rows = [row(1, "h1", 20, dt.datetime(2024, 1, 3, 8)), row(2, "h1", 3, dt.datetime(2024, 1, 3, 9)),
+            row(3, "h2", 4, dt.datetime(2024, 1, 4, 9))]
+    spark.createDataFrame(rows, TX_SCHEMA).write.parquet(os.path.join(str(tmp_path), "dw_transactions.parquet"))
+    got = WH.daily_summary_replayed_runs(spark, str(tmp_path), "2024-01-02", "2024-01-10").collect()
+    assert sorted((r["transaction_date"].day, r["transaction_count"], r["written_at"].day) for r in got) == [
+        (3, 1, 5), (4, 1, 10)]
