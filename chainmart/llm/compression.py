@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from chainmart.llm.corpus import slices, utf8
 
 #: For texts of at least so many bytes: the lowest and highest accepted ratio of compressed to plain size.
-#: Short texts have little to repeat and a fixed cost, so that their band lies higher.
-WHOLE_BANDS = ((0, 0.0, 2.0), (200, 0.22, 0.90), (1_000, 0.16, 0.80), (5_000, 0.10, 0.72), (50_000, 0.06, 0.70))
+#: Short texts have little to repeat and a fixed cost, so that their band lies higher. The upper limits lie between
+#: prose (up to 0.79 at 300 bytes, 0.67 at 1,000 and 0.56 at 4,096) and base64 noise (from 0.86, 0.74 and 0.70 on).
+WHOLE_BANDS = ((0, 0.0, 2.0), (200, 0.22, 0.82), (400, 0.22, 0.78), (700, 0.22, 0.72), (1_000, 0.16, 0.70), (5_000, 0.10, 0.68), (50_000, 0.06, 0.68))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.10, 0.76)
+CHUNK_BAND = (0.10, 0.68)
 #: A text goes if more than this share of its chunks lies outside their band.
 BAD_CHUNKS = 0.3
 

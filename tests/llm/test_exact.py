@@ -1,5 +1,6 @@
 """Operators against brute-force versions on small made-up texts."""
 
+import base64
 import collections
 import hashlib
 import itertools
@@ -208,3 +209,18 @@ def test_quality_rules(spark):
     assert (rows[0].n_words, rows[0].n_repeat_words, rows[0].n_dup_lines, rows[0].base_failed) == (8, 7, 1, True)
     assert [r.kept for r in rows] == [False, True, False, False, False]
     assert [r.base_failed for r in rows[1:4]] == [False, False, False]
+
+
+def test_incompressible_text_is_rejected(spark):
+    # Made up: base64 of random bytes in words, alone and after prose.
+    draw = random.Random(4)
+
+    def noise(n, word=12):
+        letters = base64.b64encode(draw.randbytes(n)).decode()
+        return " ".join(letters[i:i + word] for i in range(0, n, word))[:n]
+
+    prose = " ".join("".join(draw.choice("etaoins") for _ in range(draw.randrange(2, 8))) for _ in range(2000))
+    texts = [noise(800), noise(1500), noise(4900), noise(400, 6), prose[:8000] + noise(32_000), prose[:400], prose[:1500], prose]
+    rows = compression.quality_rules(documents(spark, texts)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.kept for r in rows] == [False] * 5 + [True] * 3
