@@ -48,8 +48,9 @@ def measured(text: bytes, zstd: zstandard.ZstdCompressor) -> tuple:
     n, repeats = len(words), repeated_words(words)
     ratio = len(zstd.compress(text)) / len(text) if text else 1.0
     low, high = next((a, b) for least, a, b in reversed(WHOLE_BANDS) if len(text) >= least)
+    last = len(text) - CHUNK_BYTES  # the last chunk ends with the text and may overlap the one before
     chunks = [len(zstd.compress(text[i:i + CHUNK_BYTES])) / CHUNK_BYTES
-              for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+              for i in (min(k, last) for k in range(0, len(text), CHUNK_BYTES)) if i >= 0]
     n_low, n_high = sum(x < CHUNK_BAND[0] for x in chunks), sum(x > CHUNK_BAND[1] for x in chunks)
     failed = n < 50 or 100 * repeats > 50 * n
     return (n, len(b"".join(words).decode("utf-8", "replace")), len(_SYMBOLS.findall(text)), duplicate_lines(text), repeats,

@@ -224,3 +224,14 @@ def test_incompressible_text_is_rejected(spark):
     rows = compression.quality_rules(documents(spark, texts)).orderBy("doc_id").collect()
     assert not any(r.base_failed for r in rows)
     assert [r.kept for r in rows] == [False] * 5 + [True] * 3
+
+
+def test_end_of_text_is_checked_as_a_chunk(spark):
+    # Made up: prose followed by random printable characters, one byte short of two chunks and exactly two.
+    draw = random.Random(6)
+    words = ["".join(draw.choice("etaoins") for _ in range(draw.randrange(2, 8))) for _ in range(200)]
+    prose = " ".join(draw.choice(words) for _ in range(2000))
+    noise = "".join(chr(draw.randrange(0x20, 0x7F)) for _ in range(4096))
+    texts = [prose[:4096] + noise[:4095], prose[:4096] + noise, prose[:8191], prose[:4096], prose[:4095]]
+    rows = compression.quality_rules(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_chunks, r.n_high_chunks, r.kept) for r in rows] == [(2, 1, False), (2, 1, False), (2, 0, True), (1, 0, True), (0, 0, True)]
