@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,8 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmart.llm.contamination import word_hashes
 from chainmart.llm.corpus import slices, utf8
 
+#: Shape terms and word terms are hashed to 2**TERM_BITS places each.
 TERM_BITS = 12
 #: Labelled documents that are learned from at most, and the size of their latent vectors.
 MOST_LABELLED = 4000
@@ -27,7 +30,7 @@ _KIND[48:58] = 48
 
 
 def terms(text: bytes) -> np.ndarray:
-    """Weighted term counts of a text: 4-grams of character kinds, and repeated words and word pairs."""
+    """Weighted term counts of a text: first its shape (4-grams of character kinds, repeated words and word pairs), then its words."""
     found = np.zeros(1 << TERM_BITS, np.float32)
     kinds = _KIND[np.frombuffer(text, np.uint8)]
     if len(kinds):
@@ -41,12 +44,14 @@ def terms(text: bytes) -> np.ndarray:
         found[0] = sum(a == b for a, b in zip(words, words[1:]))
         found[1] = len(words) - 2 - len(set(zip(words, words[1:], words[2:]))) if len(words) > 2 else 0
         found /= len(words)
-    return np.sqrt(found)
+    hashes = word_hashes(text)
+    wording = np.bincount((hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64), minlength=len(found)) / max(1, len(hashes))
+    return np.sqrt(np.concatenate([found, wording.astype(np.float32)]))
 
 
 @dataclass
 class QualityModel:
-    importance: np.ndarray  # of each term
+    importance: np.ndarray  # of each term: the rarer, the higher
     axes: np.ndarray  # terms x dimensions
     vectors: np.ndarray  # labelled documents x dimensions, of length 1
     labels: np.ndarray
@@ -66,6 +71,17 @@ class QualityModel:
         return (weight * self.labels[chosen]).sum(axis=1) / weight.sum(axis=1)
 
 
+def leading_axes(rows: np.ndarray, dimensions: int, rounds: int = 30) -> np.ndarray:
+    """The strongest right singular vectors of a matrix, by subspace iteration: a full decomposition takes several times its memory."""
+    basis = np.random.default_rng(0).standard_normal((len(rows), min(len(rows), 2 * dimensions))).astype(np.float32)
+    for _ in range(rounds):
+        basis, _ = np.linalg.qr(rows @ (rows.T @ basis))
+    found = rows.T @ basis
+    strengths, turn = np.linalg.eigh(found.T @ found)
+    strong = np.flatnonzero(strengths > 1e-5 * max(strengths[-1], 1e-9))[::-1][:dimensions]
+    return found @ (turn[:, strong] / np.sqrt(strengths[strong]))
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, dimensions: int = DIMENSIONS) -> QualityModel:
     """Learn from labelled documents (labels: doc_id, quality 0 or 1), at most ``most``, chosen by a hash of their ids."""
     chosen = (labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
@@ -74,23 +90,21 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELL
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(
-                [terms(x).astype(np.float16).tobytes() for x in batch.column("text").to_pylist()])], names=["doc_id", "quality", "terms"])
+                [zlib.compress(terms(x).astype(np.float16).tobytes(), 1) for x in batch.column("text").to_pylist()])], names=["doc_id", "quality", "terms"])
 
     texts = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("quality").cast("double"), utf8())
     rows = sorted(texts.mapInArrow(task, "doc_id long, quality double, terms binary").collect())
     if not rows:
-        return QualityModel(np.ones(1 << TERM_BITS, np.float32), np.zeros((1 << TERM_BITS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
-    counts = np.stack([np.frombuffer(r.terms, np.float16) for r in rows]).astype(np.float32)
-    importance = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighed = counts * importance
-    used = np.flatnonzero(weighed.any(axis=0))
-    _, vectors = np.linalg.eigh(weighed[:, used].T @ weighed[:, used])
-    axes = np.zeros((counts.shape[1], min(dimensions, len(used)) or 1), np.float32)
-    if len(used):
-        axes[used] = vectors[:, ::-1][:, :axes.shape[1]]
-    model = QualityModel(importance, axes, np.zeros((0, 1), np.float32), np.array([r.quality for r in rows]))
-    model.vectors = model.latent(counts)
-    return model
+        return QualityModel(np.ones(2 << TERM_BITS, np.float32), np.zeros((2 << TERM_BITS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
+    weighed = np.empty((len(rows), 2 << TERM_BITS), np.float32)
+    for i, r in enumerate(rows):
+        weighed[i] = np.frombuffer(zlib.decompress(r.terms), np.float16)
+    importance = np.log((1 + len(rows)) / (1 + np.count_nonzero(weighed, axis=0))).astype(np.float32) + 1
+    weighed *= importance
+    axes = leading_axes(weighed, dimensions)
+    vectors = weighed @ axes
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return QualityModel(importance, axes, vectors, np.array([r.quality for r in rows]))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
