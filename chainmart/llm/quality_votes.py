@@ -83,16 +83,20 @@ def leading_axes(rows: np.ndarray, dimensions: int, rounds: int = 30) -> np.ndar
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED, dimensions: int = DIMENSIONS) -> QualityModel:
-    """Learn from labelled documents (labels: doc_id, quality 0 or 1), at most ``most``, chosen by a hash of their ids."""
-    chosen = (labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most))
+    """Learn from labelled documents (labels: doc_id, quality 0 or 1), at most ``most``, chosen by a hash of their ids.
+
+    Each id counts once: with the mean of its labels, and with the text of the smallest hash if several rows have that id.
+    """
+    chosen = (labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(
                 [zlib.compress(terms(x).astype(np.float16).tobytes(), 1) for x in batch.column("text").to_pylist()])], names=["doc_id", "quality", "terms"])
 
-    texts = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("quality").cast("double"), utf8())
+    texts = (documents.select("doc_id", utf8()).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality")
+             .agg(F.min(F.struct(F.xxhash64("text"), "text")).alias("least")).select("doc_id", "quality", "least.text"))
     rows = sorted(texts.mapInArrow(task, "doc_id long, quality double, terms binary").collect())
     if not rows:
         return QualityModel(np.ones(2 << TERM_BITS, np.float32), np.zeros((2 << TERM_BITS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))

@@ -33,3 +33,10 @@ def test_quality_by_wording_alone(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
     found = quality_votes.score_quality(documents, quality_votes.fit_quality(documents, labels)).filter("doc_id >= 300")
     assert found.select(F.avg(((F.col("score") >= 0.5) == (F.col("doc_id") % 2 == 1)).cast("int"))).first()[0] > 0.95
+
+
+def test_repeated_ids_are_learned_from_once(spark):
+    documents = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, "other")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (1, 1), (1, 0), (2, 1)], "doc_id long, quality int")
+    assert quality_votes.fit_quality(documents, labels).labels.tolist() == [0.5, 1.0]
+    assert quality_votes.fit_quality(documents, labels, most=2).labels.tolist() == [0.5, 1.0]
