@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainmart.llm.corpus import KEYS, RollingHash, same_document, slices, staged, utf8, with_key
@@ -24,7 +24,9 @@ _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
 
 INDEX = ("docs array<struct<doc_id: long, text_hash: int, n_words: int, items: array<string>>>, terms binary, counts binary, places binary, "
          "hits binary, near binary")
-#: Test words that one pass over the index compares with; larger test sets take several passes.
+WINDOWS = "item_id string, size int, words binary"
+BLOCK = "names array<string>, windows array<struct<size: int, words: binary, sources: binary>>"
+#: Test words, each with the window that begins there, that one pass over the index compares with; larger test sets take several passes.
 BLOCK_WORDS = 2_000_000
 
 
@@ -57,20 +59,46 @@ def index_documents(documents: DataFrame, run_bytes: int = 4 << 20) -> DataFrame
     return with_key(documents).mapInArrow(task, INDEX)
 
 
-def test_windows(texts: list[bytes], size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By length: distinct windows (one per row) of all texts, and pairs (window, text) of where they come from."""
-    rows: dict[int, list] = {}
-    for i, text in enumerate(texts):
-        words = word_hashes(text)
-        if len(words):
-            n = min(size, len(words))
-            rows.setdefault(n, []).append((np.lib.stride_tricks.sliding_window_view(words, n), i))
-    out = {}
-    for n, parts in rows.items():
-        windows, of = np.unique(np.concatenate([w for w, _ in parts]), axis=0, return_inverse=True)
-        texts_of = np.repeat([i for _, i in parts], [len(w) for w, _ in parts])
-        out[n] = windows, np.unique(np.column_stack([of.ravel(), texts_of]), axis=0)
-    return out
+def test_windows(benchmark: DataFrame, size: int) -> DataFrame:
+    """Distinct pairs of a window, as the hashes of its words, and an item in which it stands."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=1 << 20):
+            for name, text in zip(*(batch.column(c).to_pylist() for c in ("item_id", "text"))):
+                words = word_hashes(text)
+                n = min(size, len(words))
+                for i in range(0, len(words) - n + 1 if n else 0, 1 << 16):
+                    part = np.lib.stride_tricks.sliding_window_view(words[i:i + (1 << 16) + n - 1], n)
+                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(part), pa.string()), pa.array([n] * len(part), pa.int32()),
+                                                      pa.array([w.tobytes() for w in part], pa.binary())], names=["item_id", "size", "words"])
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), utf8())
+    return items.mapInArrow(task, WINDOWS).distinct()
+
+
+def test_blocks(benchmark: DataFrame, size: int, most: int) -> Iterator[Row]:
+    """All test windows in blocks of about ``most``, which Spark tasks prepare and the driver takes one at a time.
+
+    A block has the names of its items and, for each length, the distinct windows and pairs (window, item) of where they come from.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, schema=schema)
+        if not len(table):
+            return
+        names, items = np.unique(table["item_id"].to_numpy(), return_inverse=True)
+        sizes, windows = table["size"].to_numpy(), []
+        for n in np.unique(sizes).tolist():
+            chosen = np.flatnonzero(sizes == n)
+            words = np.frombuffer(b"".join(table["words"].take(pa.array(chosen)).to_pylist()), np.uint64).reshape(-1, n)
+            distinct, of = np.unique(words, axis=0, return_inverse=True)
+            sources = np.unique(np.column_stack([of.ravel(), items[chosen]]), axis=0)
+            windows.append({"size": n, "words": distinct.tobytes(), "sources": sources.astype(np.int64).tobytes()})
+        yield pa.RecordBatch.from_pylist([{"names": names.tolist(), "windows": windows}], schema=packed)
+
+    schema = pa.schema([("item_id", pa.string()), ("size", pa.int32()), ("words", pa.binary())])
+    packed = pa.schema([("names", pa.list_(pa.string())), ("windows", pa.list_(pa.struct([("size", pa.int32()), ("words", pa.binary()), ("sources", pa.binary())])))])
+    windows = staged(test_windows(benchmark, size), "test-windows")
+    blocks = max(1, -(-windows.count() // most))
+    yield from windows.repartition(blocks).mapInArrow(task, BLOCK).toLocalIterator()
 
 
 def intersect(windows: np.ndarray, terms: np.ndarray, counts: np.ndarray, places: np.ndarray, size: int,
@@ -106,12 +134,13 @@ def intersect(windows: np.ndarray, terms: np.ndarray, counts: np.ndarray, places
     return alive[window], start, exact
 
 
-def search(index: DataFrame, items: list[tuple[str, bytes]], size: int, slack: int) -> DataFrame:
-    """Add to an index the hits of some test items."""
-    known = index.sparkSession.sparkContext.broadcast(([name for name, _ in items], test_windows([x for _, x in items], size)))
+def search(index: DataFrame, block: Row, slack: int) -> DataFrame:
+    """Add to an index the hits of a block of test windows."""
+    known = index.sparkSession.sparkContext.broadcast((block.names, [tuple(w) for w in block.windows]))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, windows = known.value
+        names, packed = known.value
+        windows = {n: (np.frombuffer(words, np.uint64).reshape(-1, n), np.frombuffer(sources, np.int64).reshape(-1, 2)) for n, words, sources in packed}
         for batch in batches:
             for row in batch.to_pylist():
                 terms, counts, places = (np.frombuffer(row[c], t) for c, t in (("terms", np.uint64), ("counts", np.int32), ("places", np.int32)))
@@ -138,19 +167,6 @@ def search(index: DataFrame, items: list[tuple[str, bytes]], size: int, slack: i
     return index.mapInArrow(task, INDEX)
 
 
-def test_blocks(benchmark: DataFrame, words: int) -> Iterator[list[tuple[str, bytes]]]:
-    """Test items in lists of bounded size, read one partition at a time."""
-    block, held = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), utf8()).toLocalIterator():
-        block.append((row["item_id"] or "", bytes(row["text"])))
-        held += len(row["text"]) // 2 + 1
-        if held >= words:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
-
-
 def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10, slack: int = 2) -> DataFrame:
     """Find the test items (item_id, text) whose words stand in documents.
 
@@ -160,8 +176,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10, sl
     with exact hits; a null item_id is empty). Null texts have no words.
     """
     index = staged(index_documents(documents), "positional-index")
-    for k, block in enumerate(test_blocks(benchmark, BLOCK_WORDS)):
-        index = search(staged(index, "searched-index") if k else index, block, size, slack)
+    for k, block in enumerate(test_blocks(benchmark, size, BLOCK_WORDS)):
+        index = search(staged(index, "searched-index") if k else index, block, slack)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

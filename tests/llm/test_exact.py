@@ -136,6 +136,15 @@ def test_benchmark_passages(spark, monkeypatch, block_words):
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(w), len(hit), sorted(names))
 
 
+def test_benchmark_windows_are_cut_by_tasks(spark):
+    items = [(1, "a b c d"), (1, "b c d"), (2, "a b c"), (3, "x"), (None, "x"), (4, "")] + [(5, "a b c d e")] * 20
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    windows = contamination.test_windows(benchmark, 3)
+    assert sorted((r.item_id, r.size) for r in windows.collect()) == [("", 1), ("1", 3), ("1", 3), ("2", 3), ("3", 1), ("5", 3), ("5", 3), ("5", 3)]
+    blocks = list(contamination.test_blocks(benchmark, 3, 4))
+    assert len(blocks) == 2 and sum(len(w.sources) // 16 for b in blocks for w in b.windows) == 8
+
+
 def test_proximity_match(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     near = item.replace("delta", "delta extra")
