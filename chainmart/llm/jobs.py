@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm import compression, contamination, hidden_markov, language, licenses, mixing, quality_votes, repeats, simhash
+from chainmart.llm import collocations, compression, contamination, hidden_markov, language, licenses, main_text, mixing, quality_votes, repeats, simhash
 from chainmart.llm.corpus import read_corpus, remainder
 
 
@@ -60,3 +60,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, compression ratios and verdict of the quality rules for every document."""
     return compression.quality_rules(read_corpus(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_corpus(spark, folder, "pages")
+    found = main_text.extract_main_text(pages, main_text.fit_weights(pages))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of each language."""
+    return collocations.collocations(read_corpus(spark, folder, "documents"))
