@@ -22,12 +22,12 @@ _FOLD[65:91] += 32
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
 
-INDEX = ("docs array<struct<doc_id: long, text_hash: int, n_words: int, items: array<string>>>, terms binary, counts binary, places binary, "
+INDEX = ("docs array<struct<doc_id: long, text_hash: binary, n_words: int, items: array<string>>>, terms binary, counts binary, places binary, "
          "hits binary, near binary")
 WINDOWS = "item_id string, size int, words binary"
 BLOCK = "names array<string>, windows array<struct<size: int, words: binary, sources: binary>>"
 #: Test words, each with the window that begins there, that one pass over the index compares with; larger test sets take several passes.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -54,7 +54,7 @@ def index_documents(documents: DataFrame, run_bytes: int = 4 << 20) -> DataFrame
                 "docs": docs, "terms": terms.tobytes(), "counts": postings.astype(np.int32).tobytes(),
                 "places": places[order].astype(np.int32).tobytes(), "hits": empty, "near": empty}], schema=schema)
 
-    schema = pa.schema([("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int32()), ("n_words", pa.int32()), ("items", pa.list_(pa.string()))]))),
+    schema = pa.schema([("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("text_hash", pa.binary()), ("n_words", pa.int32()), ("items", pa.list_(pa.string()))]))),
                         *((x, pa.binary()) for x in ("terms", "counts", "places", "hits", "near"))])
     return with_key(documents).mapInArrow(task, INDEX)
 
@@ -187,12 +187,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10, sl
                 hits, near = (np.unpackbits(np.frombuffer(row[c], np.uint8), count=int(widths.sum())).astype(np.int64) for c in ("hits", "near"))
                 near &= 1 - hits
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([d["doc_id"] for d in row["docs"]], pa.int64()), pa.array([d["text_hash"] for d in row["docs"]], pa.int32()), pa.array(widths - 1),
+                    pa.array([d["doc_id"] for d in row["docs"]], pa.int64()), pa.array([d["text_hash"] for d in row["docs"]], pa.binary()), pa.array(widths - 1),
                     pa.array(np.add.reduceat(hits, begin)), pa.array(np.add.reduceat(near, begin)),
                     pa.array([sorted(set(d["items"])) for d in row["docs"]], pa.list_(pa.string()))], names=names)
 
     names = [*KEYS, "n_words", "n_hit", "n_near", "items"]
-    return index.mapInArrow(task, "doc_id long, text_hash int, n_words long, n_hit long, n_near long, items array<string>")
+    return index.mapInArrow(task, "doc_id long, text_hash binary, n_words long, n_hit long, n_near long, items array<string>")
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:

@@ -34,18 +34,23 @@ def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-#: What tells documents apart: the id, and a hash of the text in case ids are null or repeated.
+#: What tells documents apart: the id, and 128 bits of the text's hash in case ids are null or repeated.
 KEYS = ("doc_id", "text_hash")
 
 
+def text_hash(text: Column | str = "text") -> Column:
+    """MD5 of a text, 16 bytes that differ for different texts in any corpus; empty for null."""
+    return F.coalesce(F.unhex(F.md5(text)), F.lit(bytearray())).alias("text_hash")
+
+
 def with_key(documents: DataFrame) -> DataFrame:
     """doc_id, text_hash and the text as UTF-8 bytes."""
-    return documents.select(documents["doc_id"].cast("long"), F.hash("text").alias("text_hash"), utf8())
+    return documents.select(documents["doc_id"].cast("long"), text_hash(documents["text"]), utf8())
 
 
 def same_document(a: DataFrame, b: DataFrame) -> Column:
     """Join condition between documents (with doc_id and text) or keys on the left, and keys on the right."""
-    left = a["text_hash"] if "text_hash" in a.columns and "text" not in a.columns else F.hash(a["text"])
+    left = a["text_hash"] if "text_hash" in a.columns and "text" not in a.columns else text_hash(a["text"])
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (left == b["text_hash"])
 
 

@@ -26,7 +26,7 @@ ENDINGS = 512
 ROUNDS = 4
 #: Words with at least this share of all tokens are looked up in each task: a million entries at the very most.
 FREQUENT = 1e-6
-#: Training cuts texts into pieces of so many tokens; scoring never cuts.
+#: Training cuts texts into pieces of so many tokens, each beginning with the last token of the one before; scoring never cuts.
 PIECE = 128
 END = b""
 
@@ -93,7 +93,8 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 @dataclass
 class MarkovModel:
-    start: np.ndarray  # states
+    start: np.ndarray  # states, at the first token of a text
+    usual: np.ndarray  # states, at any token
     moves: np.ndarray  # states x states
     emits: np.ndarray  # classes x states
 
@@ -101,22 +102,25 @@ class MarkovModel:
     def initial(states: int, classes: int, seed: int = 7) -> MarkovModel:
         emits = np.random.default_rng(seed).uniform(0.5, 1.5, (classes, states))
         moves = np.full((states, states), 0.3 / states) + np.eye(states) * 0.7
-        return MarkovModel(np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
+        return MarkovModel(np.full(states, 1 / states), np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
 
     @staticmethod
     def from_counts(flat: np.ndarray, states: int, classes: int) -> MarkovModel:
         start, moves, emits = np.split(flat + 0.01, [states, states + states * states])
         moves, emits = moves.reshape(states, states), emits.reshape(classes, states)
-        return MarkovModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+        return MarkovModel(start / start.sum(), emits.sum(axis=0) / emits.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
-    def expected(self, pieces: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of rows of classes, filled up with the number of classes: starts, moves, emissions."""
+    def expected(self, pieces: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Baum-Welch counts of rows of classes, filled up with the number of classes: starts, moves, emissions.
+
+        Only ``first`` rows begin a text. The others begin with a token that the row before has counted.
+        """
         n, length = pieces.shape
         states, classes = len(self.start), len(self.emits)
         seen = np.ascontiguousarray(pieces.T)
         emits = np.vstack([self.emits, np.ones(states)]).astype(np.float32)[seen]
         ahead, scale, moves = np.empty_like(emits), np.empty((length, n, 1), np.float32), self.moves.astype(np.float32)
-        now = np.broadcast_to(self.start.astype(np.float32), (n, states))
+        now = np.where(first[:, None], self.start, self.usual).astype(np.float32)
         for t in range(length):
             now = (now if t == 0 else now @ moves) * emits[t]
             scale[t, :, 0] = np.einsum("nk->n", now)
@@ -128,8 +132,9 @@ class MarkovModel:
             counts += (ahead[t - 1] * (seen[t] < classes)[:, None]).T @ came
             behind = came @ moves.T
             ahead[t - 1] *= behind
+        seen[0, ~first] = classes
         emitted = [np.bincount(seen.ravel(), weights=ahead[:, :, k].ravel(), minlength=classes + 1)[:classes] for k in range(states)]
-        return np.concatenate([ahead[0].sum(axis=0), (counts * self.moves).ravel(), np.column_stack(emitted).ravel()])
+        return np.concatenate([ahead[0][first].sum(axis=0), (counts * self.moves).ravel(), np.column_stack(emitted).ravel()])
 
     def likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of whole class sequences by the scaled forward recursion, all texts in step."""
@@ -148,15 +153,18 @@ class MarkovModel:
         return out
 
 
-def cut(texts: list[np.ndarray], length: int, fill: int) -> np.ndarray:
-    """Rows of ``length`` classes, the last of each text filled up."""
+def cut(texts: list[np.ndarray], length: int, fill: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``length`` classes, the last of each text filled up, and whether a row is the first of its text.
+
+    A text's next row begins with the last class of the row before, so that no move between two tokens is lost.
+    """
     sizes = np.array([len(x) for x in texts])
-    rows = -(-sizes // length)
-    out = np.full(int(rows.sum()) * length, fill, np.int64)
-    flat = np.concatenate(texts)
-    shift = (np.cumsum(rows) - rows) * length - (np.cumsum(sizes) - sizes)
-    out[np.arange(len(flat)) + np.repeat(shift, sizes)] = flat
-    return out.reshape(-1, length)
+    rows = np.maximum(1, -(-(sizes - 1) // (length - 1)))
+    row = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
+    place = row[:, None] * (length - 1) + np.arange(length)
+    flat, begin = np.concatenate(texts), np.repeat(np.cumsum(sizes) - sizes, rows)[:, None]
+    inside = place < np.repeat(sizes, rows)[:, None]
+    return np.where(inside, flat[np.where(inside, begin + place, 0)], fill), row == 0
 
 
 def _classes(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -173,9 +181,9 @@ def fit(encoded: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Marko
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states + states * states + classes * states)
             for batch in slices(batches, "classes", 1 << 20):
-                pieces = cut(_classes(batch), PIECE, classes)
+                pieces, first = cut(_classes(batch), PIECE, classes)
                 for i in range(0, len(pieces), 512):
-                    total += known.value.expected(pieces[i:i + 512])
+                    total += known.value.expected(pieces[i:i + 512], first[i:i + 512])
             place = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "n"])
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainmart.llm.corpus import ALNUM_WORD, same_document, staged
+from chainmart.llm.corpus import ALNUM_WORD, same_document, staged, text_hash
 
 #: Phrases that count wherever their words stand consecutively, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -45,13 +45,13 @@ def license_places(documents: DataFrame, phrases: dict[str, str] = PHRASES, noti
 
     The hashes of all k-grams of a document's words join those of the templates. A gram at word p that is gram i of a
     template votes for the diagonal p - i, where the template would begin. Neighbouring diagonals of one notice merge
-    if few words lie between them, and the span counts if enough of the template was found in it; a phrase needs
-    all of its grams on one diagonal. Votes are checked word by word, so hashes that collide don't count.
+    if few words lie between them, and the span counts if enough different grams of the template stand in it; a phrase
+    needs all of its grams on one diagonal. Votes are checked word by word, so hashes that collide don't count.
     """
     grams = template_grams(documents.sparkSession, phrases, notices)
     lengths = sorted({min(GRAM, len(x.split())) for x in (*phrases, *notices)})
     hashes = F.broadcast(grams.withColumn("hash", F.xxhash64("gram")))  # a fixed list of a few hundred rows
-    words = documents.select("doc_id", F.hash("text").alias("text_hash"), F.regexp_extract_all(F.lower("text"), F.lit(f"({ALNUM_WORD})"), F.lit(0)).alias("words"))
+    words = documents.select("doc_id", text_hash(), F.regexp_extract_all(F.lower("text"), F.lit(f"({ALNUM_WORD})"), F.lit(0)).alias("words"))
     placed = words.select("*", F.posexplode_outer("words").alias("place", "word"))
     rolled = placed.select("doc_id", "text_hash", "words", "place", F.explode(F.array(
         *[F.xxhash64(F.array(*[F.get("words", F.col("place") + i) for i in range(k)])) for k in lengths])).alias("hash"))
@@ -60,13 +60,13 @@ def license_places(documents: DataFrame, phrases: dict[str, str] = PHRASES, noti
         "doc_id", "text_hash", "template", "label", "exact", "n_grams", "offset", "place", F.size("gram").alias("k")).distinct()
     keys = ["doc_id", "text_hash", "template", "label", "exact", "n_grams", "k"]
     diagonals = staged(votes.groupBy(*keys, (F.col("place") - F.col("offset")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("begin"), F.max("place").alias("end")), "license-votes")
+        F.count("*").alias("votes"), F.collect_set("offset").alias("offsets"), F.min("place").alias("begin"), F.max("place").alias("end")), "license-votes")
     alone = diagonals.filter("exact and votes = n_grams").select(*keys, "begin", "end", F.lit(1.0).alias("score"))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("begin", "diagonal")
     far = (F.col("begin") - F.lag("end").over(along) > SLACK + GRAM) | (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > SLACK)
     merged = (diagonals.filter("not exact").withColumn("new", F.coalesce(far, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("new").over(along)).groupBy(*keys, "span")
-              .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.least(F.lit(1.0), F.sum("votes") / F.first("n_grams")).alias("score"))
+              .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), (F.size(F.array_distinct(F.flatten(F.collect_set("offsets")))) / F.first("n_grams")).alias("score"))
               .filter(F.col("score") >= LEAST).drop("span"))
     return alone.unionByName(merged).select("doc_id", "text_hash", "template", "label", "exact", F.col("begin").alias("first_word"),
                                             (F.col("end") + F.col("k") - 1).alias("last_word"), "score")
@@ -85,7 +85,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
         F.count(base).alias("n_base"), F.min(base).cast("long").alias("first_word"), F.max(base).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"), F.max("score").alias("score"))
-    counted = documents.select("doc_id", F.hash("text").alias("text_hash"), F.coalesce(
+    counted = documents.select("doc_id", text_hash(), F.coalesce(
         F.regexp_count(F.lower("text"), F.lit(ALNUM_WORD)), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(found, same_document(counted, found), "left").select(
         counted["doc_id"], "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.llm.corpus import KEYS, SPACE_WORD, same_document, staged
+from chainmart.llm.corpus import KEYS, SPACE_WORD, same_document, staged, text_hash
 
 #: Bits of the document hash that each histogram resolves; three of them tell 2**42 documents of a source apart.
 LEVEL_BITS = 14
@@ -48,7 +48,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     Returns doc_id, source, size, source_size, target, taken (words, repeats counted) and text_hash for each input row.
     """
     sized = staged(documents.select(
-        "doc_id", "source", F.hash("text").alias("text_hash"), F.xxhash64("doc_id", "text").alias("draw"),
+        "doc_id", "source", text_hash(), F.xxhash64("doc_id", "text").alias("draw"),
         F.coalesce(F.regexp_count("text", F.lit(SPACE_WORD)), F.lit(0)).cast("long").alias("size")), "document-sizes")
     null = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # so that joins match null sources too
     sized = sized.withColumn("key", null)
@@ -82,6 +82,6 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with ``taken``: how many of their words, repeats counted."""
+    """The documents that the mix takes, with ``taken``: how many of their words, repeats counted. It replaces a column of that name."""
     shares = mix_sources(documents).filter("taken > 0").select(*KEYS, "taken").distinct()
-    return documents.join(shares, same_document(documents, shares)).select(*[documents[c] for c in documents.columns], shares["taken"])
+    return documents.join(shares, same_document(documents, shares)).select(*[documents[c] for c in documents.columns if c != "taken"], shares["taken"])

@@ -21,6 +21,8 @@ TERM_BITS = 12
 MOST_LABELLED = 4000
 DIMENSIONS = 48
 NEIGHBOURS = 15
+#: Texts that a task compares with the labelled ones at once.
+BLOCK = 64
 
 #: Characters by kind: letters in lower and upper case, digits, and the rest as they are; non-ASCII bytes as small letters.
 _KIND = np.arange(256, dtype=np.uint32)
@@ -117,8 +119,8 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     known = SparkSession.active().sparkContext.broadcast(model)
 
     def task(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([known.value.score(np.stack([terms(x) for x in texts.iloc[i:i + 512]]))
-                                         for i in range(0, len(texts), 512)] or [np.zeros(0)]).clip(0, 1), dtype="float64")
+        return pd.Series(np.concatenate([known.value.score(np.stack([terms(x) for x in texts.iloc[i:i + BLOCK]]))
+                                         for i in range(0, len(texts), BLOCK)] or [np.zeros(0)]).clip(0, 1), dtype="float64")
 
     return F.pandas_udf(task, "double")(F.coalesce(text, F.lit("")).cast("binary"))
 

@@ -69,7 +69,7 @@ def _blocks(documents: DataFrame, length: int, width: int) -> DataFrame:
                 [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(first.astype(np.int32)),
                  pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))], names=[*KEYS, "first", "core", "whole"])
 
-    return with_key(documents).mapInArrow(task, "doc_id long, text_hash int, first int, core long, whole long")
+    return with_key(documents).mapInArrow(task, "doc_id long, text_hash binary, first int, core long, whole long")
 
 
 def _with_edges(documents: DataFrame, blocks: DataFrame, length: int, width: int) -> DataFrame:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.llm.corpus import KEYS, same_document, slices, staged, with_key
+from chainmart.llm.corpus import KEYS, same_document, slices, staged, text_hash, with_key
 from chainmart.llm.graph import components
 
 BITS = 64
@@ -44,7 +44,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
             found = np.array([fingerprint(x, shingle) for x in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in KEYS), pa.array(found.view(np.int64))], names=[*KEYS, "fingerprint"])
 
-    return with_key(documents).mapInArrow(task, "doc_id long, text_hash int, fingerprint long")
+    return with_key(documents).mapInArrow(task, "doc_id long, text_hash binary, fingerprint long")
 
 
 def covering_masks(hidden: int, radius: int) -> list[int]:
@@ -116,4 +116,4 @@ def without_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int
     marks = near_duplicates(documents, shingle, radius)
     first = marks.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEYS)).alias("one")).select("one.*")
     once = documents.join(first, same_document(documents, first), "left_semi")
-    return once.withColumn("text_hash", F.hash("text")).dropDuplicates([*KEYS]).select(*documents.columns)
+    return once.select(F.struct("*").alias("document"), "doc_id", text_hash()).dropDuplicates([*KEYS]).select("document.*")

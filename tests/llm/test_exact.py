@@ -13,7 +13,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from chainmart.llm import chat, compression, contamination, graph, hidden_markov, licenses, mixing, repeats, simhash
+from chainmart.llm import (chat, compression, contamination, graph, hidden_markov, language, licenses, mixing, quality_votes,
+                           repeats, simhash)
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -244,3 +245,83 @@ def test_end_of_text_is_checked_as_a_chunk(spark):
     texts = [prose[:4096] + noise[:4095], prose[:4096] + noise, prose[:8191], prose[:4096], prose[:4095]]
     rows = compression.quality_rules(documents(spark, texts)).orderBy("doc_id").collect()
     assert [(r.n_chunks, r.n_high_chunks, r.kept) for r in rows] == [(2, 1, False), (2, 1, False), (2, 0, True), (1, 0, True), (0, 0, True)]
+
+
+def test_part_of_a_notice_repeated_is_no_notice(spark):
+    texts = ["the mit license the mit license", "released under the mit license", "the mit license, released under the mit license", "released under the new mit license"]
+    found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in found][:3] == [("", 0.0), ("mit", 1.0), ("mit", 1.0)] and not found[3].labels
+
+
+def test_license_scan_finds_every_phrase(spark):
+    draw = random.Random(9)
+    texts = ["".join(draw.choice(["cc", "BY", "general", "Public", "license", "all", "rights", "reserved", "é"]) + draw.choice([" ", "-", "\n", ", "])
+                     for _ in range(draw.randrange(60))) for _ in range(60)]
+    found = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = alnum_words(text)
+        places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        assert (found[i].n_words, found[i].n_base, found[i].first_word, found[i].last_word, found[i].base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+
+
+@pytest.mark.parametrize("length", [3, 7, 128])
+def test_training_counts_every_token_and_move_once(length):
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(0, 5, n) for n in (1, 2, 3, 7, 8, 40, 129, 300)]
+    rows, first = hidden_markov.cut(texts, length, 5)
+    states, tokens = 3, sum(map(len, texts))
+    starts, moves, emits = np.split(hidden_markov.MarkovModel.initial(states, 5).expected(rows, first), [states, states + states ** 2])
+    assert (starts.sum(), moves.sum(), emits.sum()) == pytest.approx((len(texts), tokens - len(texts), tokens), rel=1e-4)
+    assert emits.reshape(5, states).sum(axis=1) == pytest.approx(np.bincount(np.concatenate(texts), minlength=5), rel=1e-4)
+
+
+def test_training_equals_all_paths():
+    model = hidden_markov.MarkovModel.initial(2, 3, seed=5)
+    text = np.array([0, 2, 1, 1])
+    counts, total = np.zeros(2 + 4 + 6), 0.0
+    for path in itertools.product(range(2), repeat=len(text)):
+        p = model.start[path[0]] * math.prod(model.moves[a, b] for a, b in zip(path, path[1:])) * math.prod(model.emits[c, s] for c, s in zip(text, path))
+        total += p
+        for place in [path[0], *(2 + 2 * a + b for a, b in zip(path, path[1:])), *(6 + 2 * c + s for c, s in zip(text, path))]:
+            counts[place] += p
+    assert model.expected(*hidden_markov.cut([text], 9, 3)) == pytest.approx(counts / total, rel=1e-4)
+
+
+def test_language_decoding_takes_the_nearest_codeword():
+    draw = np.random.default_rng(2)
+    code = language.codewords(7)
+    assert len({tuple(row) for row in code}) == 7
+    trust = draw.random(code.shape[1])
+    model = language.LanguageModel(list("abcdefg"), code, draw.normal(size=(1 << language.GRAM_BITS, code.shape[1])), trust / trust.sum())
+    for _ in range(30):
+        grams = draw.integers(0, 1 << language.GRAM_BITS, 5)
+        losses = [sum(t * math.log1p(math.exp(-bit * sum(model.weights[g][k] for g in grams) / 5)) for k, (t, bit) in enumerate(zip(model.trust, row))) for row in code]
+        assert model.decode(grams)[0] == "abcdefg"[losses.index(min(losses))]
+
+
+def test_neighbours_vote_by_similarity():
+    draw = np.random.default_rng(1)
+    size = 2 << quality_votes.TERM_BITS
+    vectors = draw.normal(size=(40, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    model = quality_votes.QualityModel(np.ones(size), draw.normal(size=(size, 6)), vectors, draw.integers(0, 2, 40).astype(float))
+    rows = draw.random((9, size))
+    for row, score in zip(rows, model.score(rows, neighbours=5)):
+        place = row @ model.axes
+        near = sorted(((float(v @ place / np.linalg.norm(place)), y) for v, y in zip(vectors, model.labels)), reverse=True)[:5]
+        weights = [max(c, 0) ** 8 + 1e-6 for c, _ in near]
+        assert score == pytest.approx(sum(w * y for w, (_, y) in zip(weights, near)) / sum(weights))
+
+
+def test_rule_counts(spark):
+    draw = random.Random(11)
+    texts = ["".join(draw.choice(["a", "bé", "a", "#", "<x>", "\n", "\n", " ", " ", "\t", "$*", "\u00a0"]) for _ in range(draw.randrange(80))) for _ in range(80)]
+    for r, text in zip(compression.quality_rules(documents(spark, texts)).orderBy("doc_id").collect(), texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        grams = collections.Counter(zip(words, words[1:], words[2:]))
+        repeated = {i + k for i, g in enumerate(zip(words, words[1:], words[2:])) if grams[g] > 1 for k in range(3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
