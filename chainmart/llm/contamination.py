@@ -8,11 +8,11 @@ offsets, are intersected with them from the rarest on. Windows with a word that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.llm.corpus import KEYS, RollingHash, same_document, slices, staged, utf8, with_key
@@ -134,9 +134,12 @@ def intersect(windows: np.ndarray, terms: np.ndarray, counts: np.ndarray, places
     return alive[window], start, exact
 
 
-def search(index: DataFrame, block: Row, slack: int) -> DataFrame:
-    """Add to an index the hits of a block of test windows."""
-    known = index.sparkSession.sparkContext.broadcast((block.names, [tuple(w) for w in block.windows]))
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def search(spark: SparkSession, block: Row, slack: int) -> Task:
+    """A task that adds to index rows the hits of a block of test windows."""
+    known = spark.sparkContext.broadcast((block.names, [tuple(w) for w in block.windows]))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, packed = known.value
@@ -164,7 +167,7 @@ def search(index: DataFrame, block: Row, slack: int) -> DataFrame:
                 row |= {c: np.packbits(x).tobytes() for c, x in marks.items()}
                 yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
 
-    return index.mapInArrow(task, INDEX)
+    return task
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10, slack: int = 2) -> DataFrame:
@@ -175,12 +178,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 10, sl
     proximity matches, where each word is at most ``slack`` words off its place) and items (sorted distinct item_ids
     with exact hits; a null item_id is empty). Null texts have no words.
     """
-    index = staged(index_documents(documents), "positional-index")
-    for k, block in enumerate(test_blocks(benchmark, size, BLOCK_WORDS)):
-        index = search(staged(index, "searched-index") if k else index, block, slack)
+    index, last = staged(index_documents(documents), "positional-index"), None
+    for block in test_blocks(benchmark, size, BLOCK_WORDS):
+        if last:
+            index = staged(index.mapInArrow(last, INDEX), "searched-index")
+        last = search(documents.sparkSession, block, slack)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # The last search runs in the same Python process, as a second one would need its own memory.
+        for batch in last(batches) if last else batches:
             for row in batch.to_pylist():
                 widths = np.array([d["n_words"] + 1 for d in row["docs"]])
                 begin = np.cumsum(widths) - widths

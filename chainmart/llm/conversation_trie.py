@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.llm.corpus import SPACE_WORD, staged
+from chainmart.llm.corpus import SPACE_WORD, small_table, staged
 
 #: The digest of no turns at all, where every conversation begins. Depths count it as 1.
 ROOT = md5(b"").digest()
@@ -85,8 +85,8 @@ def _exits(waiting: DataFrame, trie: DataFrame, longest: int) -> DataFrame:
 
 def build_trie(sequences: DataFrame) -> DataFrame:
     """Compacted trie of distinct sequences (end, prefixes, upto): a table of nodes."""
-    root = sequences.sparkSession.createDataFrame(
-        [(None, 0, 0, 1, [bytearray(ROOT)], [0])], "above binary, base long, top int, bottom int, edge array<binary>, upto array<long>")
+    root = small_table(sequences.sparkSession, [{"above": None, "base": 0, "top": 0, "bottom": 1, "edge": [ROOT], "upto": [0]}], pa.schema([
+        ("above", pa.binary()), ("base", pa.int64()), ("top", pa.int32()), ("bottom", pa.int32()), ("edge", pa.list_(pa.binary())), ("upto", pa.list_(pa.int64()))]))
     trie, waiting = _with_keys(root), sequences.select("end", "prefixes", "upto", F.size("prefixes").alias("size"))
     while True:
         count, longest = waiting.agg(F.count("*"), F.max("size")).first()

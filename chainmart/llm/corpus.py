@@ -30,6 +30,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: pa.Schema) -> DataFrame:
+    """A table of a few rows that Spark holds as literals, so that no task starts Python to read it."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainmart.llm.corpus import ALNUM_WORD, same_document, staged, text_hash
+from chainmart.llm.corpus import ALNUM_WORD, same_document, small_table, staged, text_hash
 
 #: Phrases that count wherever their words stand consecutively, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -36,8 +37,10 @@ def template_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[s
         for text, label in templates.items():
             words = re.findall("[a-z0-9]+", text.lower())
             k = min(GRAM, len(words))
-            rows += [(text, label, exact, len(words) - k + 1, i, words[i:i + k]) for i in range(len(words) - k + 1)]
-    return spark.createDataFrame(rows, "template string, label string, exact boolean, n_grams int, offset int, gram array<string>")
+            rows += [{"template": text, "label": label, "exact": exact, "n_grams": len(words) - k + 1, "offset": i, "gram": words[i:i + k]}
+                     for i in range(len(words) - k + 1)]
+    return small_table(spark, rows, pa.schema([("template", pa.string()), ("label", pa.string()), ("exact", pa.bool_()), ("n_grams", pa.int32()),
+                                               ("offset", pa.int32()), ("gram", pa.list_(pa.string()))]))
 
 
 def license_places(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:

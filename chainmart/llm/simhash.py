@@ -15,10 +15,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.llm.corpus import KEYS, same_document, slices, staged, text_hash, with_key
+from chainmart.llm.corpus import KEYS, same_document, slices, small_table, staged, text_hash, with_key
 from chainmart.llm.graph import components
 
 BITS = 64
+MASKS = pa.schema([("seen", pa.int64()), ("looks", pa.int64())])
 
 
 def fingerprint(text: bytes, shingle: int, seed: int = 42, block: int = 1 << 16) -> int:
@@ -72,7 +73,7 @@ def similar_fingerprints(distinct: DataFrame, radius: int, crowd: int = 64) -> D
     rows, plans, links = distinct.select("fingerprint", F.lit(0).cast("long").alias("seen")), [0], []
     while plans:
         tables = [(signed(seen), signed(seen | part)) for seen in plans for part in covering_masks(everything & ~seen, radius)]
-        masks = F.broadcast(spark.createDataFrame(tables, "seen long, looks long"))
+        masks = F.broadcast(small_table(spark, [{"seen": a, "looks": b} for a, b in tables], MASKS))
         keyed = rows.join(masks, "seen").select("fingerprint", F.col("looks").alias("seen"), F.expr("fingerprint & looks").alias("key")).distinct()
         sizes = staged(keyed.groupBy("seen", "key").agg(F.count("*").alias("n"), F.min("fingerprint").alias("least")).filter("n > 1"), "buckets")
         last = F.bit_count(F.col("seen")) >= BITS - radius
