@@ -9,21 +9,23 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.llm.corpus import slices, staged, utf8
+from chainmart.llm.corpus import mixed, slices, staged, utf8
 
 #: Pieces end at these characters. Space and tab part words.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _BREAKS = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
-PAD = b""
 #: Bits of one bitmap that Spark's bitmap functions build.
 BITMAP = 1 << 15
+#: Bytes of text that a task holds as words at once.
+PART = 4 << 20
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -31,58 +33,97 @@ def tokens(text: bytes) -> list[bytes]:
     return [w for w in text.translate(_BREAKS).lower().replace(b"\n", b" \n ").split(b" ") if w]
 
 
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The tokens of some texts of one language at a time."""
+    for batch in slices(batches, most=PART):
+        texts: dict[str, list[bytes]] = {}
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            texts.setdefault(lang, []).append(text)
+        for lang, found in texts.items():
+            yield lang, tokens(b"\n".join(found))
+
+
+def strings(words: list[bytes]) -> pa.Array:
+    return pa.array(words, pa.binary()).cast(pa.string())
+
+
 def count_words(documents: DataFrame) -> DataFrame:
     """(lang, word, n): how often each word occurs in a language, counted within each task before Spark adds up."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            counts: dict[str, Counter] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                counts.setdefault(lang, Counter()).update(tokens(text))
-            for lang, found in counts.items():
-                found.pop(b"\n", None)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()),
-                                                  pa.array(list(found.values()), pa.int64())], names=["lang", "word", "n"])
+        for lang, words in by_language(batches):
+            found = Counter(words)
+            found.pop(b"\n", None)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), strings(list(found)), pa.array(list(found.values()), pa.int64())],
+                                             names=["lang", "word", "n"])
 
     return documents.mapInArrow(task, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def word_filter(words: DataFrame, bits: int) -> np.ndarray:
-    """Bitmap of 2**bits bits with the hash of every given (lang, word) set: it may let other words pass, never misses one."""
-    place = F.xxhash64(F.concat("lang", F.lit("\n"), "word")).bitwiseAND((1 << bits) - 1)
-    maps = words.select(place.alias("place")).groupBy(F.floor(F.col("place") / BITMAP).alias("block")).agg(
-        F.bitmap_construct_agg(F.col("place") % BITMAP).alias("bits"))
-    found = np.zeros((1 << bits) // 8, np.uint8)
-    for row in maps.collect():
-        found[row.block * BITMAP // 8:][:BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
-    return found
+class HashFilter:
+    """A bitmap of the hashes of things that matter: it may let others pass, never stops one of them."""
+
+    def __init__(self, rows: DataFrame, hashed: Column, bits: int):
+        """``rows`` may be any number; the driver gets 2**bits bits at most."""
+        place = hashed.bitwiseAND((1 << bits) - 1)
+        maps = rows.select(place.alias("place")).groupBy(F.expr(f"place div {BITMAP}").alias("block")).agg(
+            F.bitmap_construct_agg(F.col("place") % BITMAP).alias("bits"))
+        self.mask, self.bits = np.uint64((1 << bits) - 1), np.zeros((1 << bits) // 8, np.uint8)
+        for row in maps.collect():
+            self.bits[row.block * BITMAP // 8:][:BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes & self.mask
+        return self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def numbered(lang: str, words: list[bytes], frequent: HashFilter) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The frequent words of a text with an empty one before them, their hashes, and the text as places in this list."""
+    distinct = list(set(words) - {b"\n"})
+    hashes = np.array([xxhash.xxh64_intdigest(lang.encode() + b"\n" + w, 42) for w in distinct], np.uint64)
+    kept = np.flatnonzero(frequent.passes(hashes)) if distinct else np.zeros(0, np.int64)
+    names = [b"", *(distinct[i] for i in kept.tolist())]
+    number = {w: i for i, w in enumerate(names)}
+    return names, np.concatenate([np.zeros(1, np.uint64), hashes[kept]]), np.fromiter(map(number.get, words, repeat(0)), np.int64, len(words))
+
+
+def pair_hashes(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hash of each word with the next."""
+    return mixed(hashes[text[:-1]] * np.uint64(0x9E3779B97F4A7C15) + hashes[text[1:]])
+
+
+def count_pairs(documents: DataFrame, frequent: HashFilter) -> DataFrame:
+    """(pair, n): how often hashes of two frequent words side by side occur."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in by_language(batches):
+            _, hashes, text = numbered(lang, words, frequent)
+            pairs, n = np.unique(pair_hashes(hashes, text)[(text[:-1] > 0) & (text[1:] > 0)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
 
+    return documents.mapInArrow(task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
-def count_windows(documents: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
-    """(lang, w1 ... , n): how often each window occurs. A window ends before words that the filter doesn't know."""
-    names, mask = [f"w{i + 1}" for i in range(longest)], len(known) * 8 - 1
 
-    def is_known(lang: bytes, word: bytes) -> bool:
-        place = xxhash.xxh64_intdigest(lang + b"\n" + word, 42) & mask
-        return bool(known[place >> 3] >> (place & 7) & 1)
+def count_windows(documents: DataFrame, frequent: HashFilter, pairs: HashFilter, longest: int) -> DataFrame:
+    """(lang, w1 ... , n): how often each window occurs. A window ends before a word or pair that isn't frequent."""
+    columns = [f"w{i + 1}" for i in range(longest)]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            counts: dict[str, Counter] = {}
-            kept: dict[str, dict[bytes, bytes]] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                words, keep = tokens(text), kept.setdefault(lang, {b"\n": PAD})
-                for word in set(words).difference(keep):
-                    keep[word] = word if is_known(lang.encode(), word) else PAD
-                words = [keep[w] for w in words] + [PAD] * (longest - 1)
-                counts.setdefault(lang, Counter()).update(zip(*(words[i:] for i in range(longest))))
-            for lang, found in counts.items():
-                windows = [w if PAD not in w else w[:w.index(PAD)] + (PAD,) * (longest - w.index(PAD)) for w in found]
-                columns = [pa.array(c, pa.binary()).cast(pa.string()) for c in zip(*windows)] if windows else [pa.array([], pa.string())] * longest
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), *columns, pa.array(list(found.values()), pa.int64())],
-                                                 names=["lang", *names, "n"])
-
-    rows = documents.mapInArrow(task, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
-    return rows.filter("w1 <> ''").groupBy("lang", *names).agg(F.sum("n").alias("n"))
+        for lang, words in by_language(batches):
+            names, hashes, text = numbered(lang, words, frequent)
+            goes_on = np.append((text[:-1] > 0) & (text[1:] > 0) & pairs.passes(pair_hashes(hashes, text)), np.zeros(min(1, len(text)), bool))
+            at = np.flatnonzero(text)
+            window, whole = [text[at]], np.ones(len(at), bool)
+            for i in range(1, longest):
+                whole = whole & goes_on[np.minimum(at + i - 1, len(text) - 1)]
+                window.append(np.where(whole, text[np.minimum(at + i, len(text) - 1)], 0))
+            order = np.lexsort(window[::-1])
+            window = [c[order] for c in window]
+            new = np.flatnonzero(np.any([np.diff(c, prepend=-1) != 0 for c in window], axis=0))
+            known = strings(names)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), *(known.take(pa.array(c[new])) for c in window),
+                                              pa.array(np.diff(new, append=len(at)))], names=["lang", *columns, "n"])
+
+    rows = documents.mapInArrow(task, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long")
+    return rows.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
 
 
 def count_phrases(windows: DataFrame, longest: int, least: int) -> DataFrame:
@@ -105,15 +146,17 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
     rank, phrase, a, l, r, n, score, ranked by score, then a, both descending, then phrase by bytes. A null lang is
     ``und``, a null text empty; repeated rows count as often as they stand; an empty table gives an empty result.
 
-    Only words that occur ``least`` times can be part of such a phrase, so windows end before all others. A bitmap of
-    2**filter_bits bits tells them apart in the tasks; where it fills up, rarer words pass too, at the cost of time only.
+    Only words and pairs of words that occur ``least`` times can be part of such a phrase, so windows end before all
+    others. Bitmaps of 2**filter_bits bits tell them apart in the tasks; where they fill up, rarer ones pass too, at the
+    cost of time only.
     Products have 38 digits, enough for 10**17 words.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8())
     words = staged(count_words(texts), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    known = word_filter(words.filter(F.col("n") >= least), filter_bits)
-    phrases = staged(count_phrases(count_windows(texts, known, longest), longest, least), "phrase-counts")
+    frequent = HashFilter(words.filter(F.col("n") >= least), F.xxhash64(F.concat("lang", F.lit("\n"), "word")), filter_bits)
+    pairs = HashFilter(count_pairs(texts, frequent).filter(F.col("n") >= least), F.col("pair"), filter_bits)
+    phrases = staged(count_phrases(count_windows(texts, frequent, pairs, longest), longest, least), "phrase-counts")
 
     # An occurrence of a longer phrase is one of each phrase in it, so one more word on either side is enough to compare.
     longer = phrases.filter("words > 2").withColumn("phrase", F.expr(
