@@ -7,7 +7,6 @@ up the counts of all lengths, and no text is cut into phrases of each length apa
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -26,6 +25,8 @@ _BREAKS = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
 BITMAP = 1 << 15
 #: Bytes of text that a task holds as words at once.
 PART = 4 << 20
+#: Phrases of up to so many words are counted by their hashes first, so that rare ones needn't be.
+FILTERED = 3
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -43,22 +44,6 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[b
             yield lang, tokens(b"\n".join(found))
 
 
-def strings(words: list[bytes]) -> pa.Array:
-    return pa.array(words, pa.binary()).cast(pa.string())
-
-
-def count_words(documents: DataFrame) -> DataFrame:
-    """(lang, word, n): how often each word occurs in a language, counted within each task before Spark adds up."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in by_language(batches):
-            found = Counter(words)
-            found.pop(b"\n", None)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), strings(list(found)), pa.array(list(found.values()), pa.int64())],
-                                             names=["lang", "word", "n"])
-
-    return documents.mapInArrow(task, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-
-
 class HashFilter:
     """A bitmap of the hashes of things that matter: it may let others pass, never stops one of them."""
 
@@ -76,49 +61,61 @@ class HashFilter:
         return self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def numbered(lang: str, words: list[bytes], frequent: HashFilter) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The frequent words of a text with an empty one before them, their hashes, and the text as places in this list."""
-    distinct = list(set(words) - {b"\n"})
-    hashes = np.array([xxhash.xxh64_intdigest(lang.encode() + b"\n" + w, 42) for w in distinct], np.uint64)
-    kept = np.flatnonzero(frequent.passes(hashes)) if distinct else np.zeros(0, np.int64)
-    names = [b"", *(distinct[i] for i in kept.tolist())]
+def numbered(lang: str, words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of a text after an empty one, their hashes, and the text as places in this list, 0 between pieces."""
+    names = [b"", *(set(words) - {b"\n"})]
     number = {w: i for i, w in enumerate(names)}
-    return names, np.concatenate([np.zeros(1, np.uint64), hashes[kept]]), np.fromiter(map(number.get, words, repeat(0)), np.int64, len(words))
-
+    hashes = np.array([xxhash.xxh64_intdigest(lang.encode() + b"\n" + w, 42) for w in names], np.uint64)
+    return names, hashes, np.fromiter(map(number.get, words, repeat(0)), np.int64, len(words))
 
-def pair_hashes(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Hash of each word with the next."""
-    return mixed(hashes[text[:-1]] * np.uint64(0x9E3779B97F4A7C15) + hashes[text[1:]])
 
+def grams(hashes: np.ndarray, text: np.ndarray, filters: list[HashFilter]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of all phrases that are a word longer than the last filter's, and where phrases of 1, 2 ... words may be frequent.
 
-def count_pairs(documents: DataFrame, frequent: HashFilter) -> DataFrame:
-    """(pair, n): how often hashes of two frequent words side by side occur."""
+    The last item tells it of the hashed phrases, by the shorter ones that they are made of.
+    """
+    found, possible = hashes[text], [text > 0]
+    for k in range(1, len(filters) + 2):
+        found = mixed(found[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[text[k:]])
+        before = possible[-1]
+        possible.append(before[:-1] & before[1:])
+        if k <= len(filters):
+            possible[-1] &= filters[k - 1].passes(found)
+    return found, possible
+
+
+def count_grams(documents: DataFrame, filters: list[HashFilter]) -> DataFrame:
+    """(gram, n): how often hashes of phrases occur that are a word longer than the last filter's and may be frequent."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in by_language(batches):
-            _, hashes, text = numbered(lang, words, frequent)
-            pairs, n = np.unique(pair_hashes(hashes, text)[(text[:-1] > 0) & (text[1:] > 0)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
+            _, hashes, text = numbered(lang, words)
+            if len(text) > len(filters) + 1:
+                found, possible = grams(hashes, text, filters)
+                found, n = np.unique(found[possible[-1]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
 
-    return documents.mapInArrow(task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return documents.mapInArrow(task, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def count_windows(documents: DataFrame, frequent: HashFilter, pairs: HashFilter, longest: int) -> DataFrame:
-    """(lang, w1 ... , n): how often each window occurs. A window ends before a word or pair that isn't frequent."""
+def count_windows(documents: DataFrame, filters: list[HashFilter], longest: int) -> DataFrame:
+    """(lang, w1 ... , n): how often each window occurs. A window ends before a phrase that a filter stops."""
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in by_language(batches):
-            names, hashes, text = numbered(lang, words, frequent)
-            goes_on = np.append((text[:-1] > 0) & (text[1:] > 0) & pairs.passes(pair_hashes(hashes, text)), np.zeros(min(1, len(text)), bool))
+            names, hashes, text = numbered(lang, words)
+            padded = np.concatenate([text, np.zeros(longest, np.int64)])
+            _, possible = grams(hashes, padded, filters)
             at = np.flatnonzero(text)
             window, whole = [text[at]], np.ones(len(at), bool)
             for i in range(1, longest):
-                whole = whole & goes_on[np.minimum(at + i - 1, len(text) - 1)]
-                window.append(np.where(whole, text[np.minimum(at + i, len(text) - 1)], 0))
+                k = min(i, len(filters))  # the longest phrase ending here that a filter knows has k + 1 words
+                whole = whole & possible[k][at + i - k]
+                window.append(np.where(whole, padded[at + i], 0))
             order = np.lexsort(window[::-1])
             window = [c[order] for c in window]
             new = np.flatnonzero(np.any([np.diff(c, prepend=-1) != 0 for c in window], axis=0))
-            known = strings(names)
+            known = pa.array(names, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), *(known.take(pa.array(c[new])) for c in window),
                                               pa.array(np.diff(new, append=len(at)))], names=["lang", *columns, "n"])
 
@@ -127,12 +124,16 @@ def count_windows(documents: DataFrame, frequent: HashFilter, pairs: HashFilter,
 
 
 def count_phrases(windows: DataFrame, longest: int, least: int) -> DataFrame:
-    """(lang, phrase, words, n): every phrase of up to ``longest`` words that occurs ``least`` times or more."""
+    """(lang, phrase, words, n): every phrase of up to ``longest`` words that occurs ``least`` times or more.
+
+    The phrase of no words counts all words of its language.
+    """
     names = [f"w{i + 1}" for i in range(longest)]
     rolled = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled"))
     words = F.lit(longest) - F.bit_count("rolled")
     last = F.coalesce(*reversed(names))  # the columns that are rolled up are null
-    return rolled.withColumn("words", words).filter((F.col("n") >= least) & (F.col("words") > 0) & (last != "")).select(
+    frequent = (F.col("words") == 0) | (F.col("n") >= least) & (last != "")
+    return rolled.filter("lang is not null").withColumn("words", words).filter(frequent).select(
         "lang", F.concat_ws(" ", *names).alias("phrase"), "words", "n")
 
 
@@ -146,17 +147,17 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
     rank, phrase, a, l, r, n, score, ranked by score, then a, both descending, then phrase by bytes. A null lang is
     ``und``, a null text empty; repeated rows count as often as they stand; an empty table gives an empty result.
 
-    Only words and pairs of words that occur ``least`` times can be part of such a phrase, so windows end before all
-    others. Bitmaps of 2**filter_bits bits tell them apart in the tasks; where they fill up, rarer ones pass too, at the
-    cost of time only.
+    All parts of such a phrase occur ``least`` times too, so windows end before pairs and triples of words that don't.
+    Bitmaps of 2**filter_bits bits tell these apart in the tasks; where they fill up, rarer ones pass too, at the cost of
+    time only.
     Products have 38 digits, enough for 10**17 words.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), utf8())
-    words = staged(count_words(texts), "word-counts")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = HashFilter(words.filter(F.col("n") >= least), F.xxhash64(F.concat("lang", F.lit("\n"), "word")), filter_bits)
-    pairs = HashFilter(count_pairs(texts, frequent).filter(F.col("n") >= least), F.col("pair"), filter_bits)
-    phrases = staged(count_phrases(count_windows(texts, frequent, pairs, longest), longest, least), "phrase-counts")
+    filters: list[HashFilter] = []
+    for _ in range(min(FILTERED, longest) - 1):
+        filters.append(HashFilter(count_grams(texts, filters).filter(F.col("n") >= least), F.col("gram"), filter_bits))
+    phrases = staged(count_phrases(count_windows(texts, filters, longest), longest, least), "phrase-counts")
+    totals = phrases.filter("words = 0").select("lang", F.col("n").alias("total"))
 
     # An occurrence of a longer phrase is one of each phrase in it, so one more word on either side is enough to compare.
     longer = phrases.filter("words > 2").withColumn("phrase", F.expr(
