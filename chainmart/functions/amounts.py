@@ -17,6 +17,7 @@ AMOUNT = "decimal(38,18)"
 WEI = "decimal(38,0)"
 ETH_DECIMALS = 18
 PLAIN_INTEGER = r"\A[0-9]+\z"
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
 # Token amounts are accepted below this: fewer than 20 whole digits.
 MAX_WHOLE = "10000000000000000000"
 
@@ -33,13 +34,16 @@ def scale_base_units(raw, decimals, below: str | None = None) -> Column:
     """``raw / 10^decimals`` rounded half up to 18 places, exactly.
 
     NULL when ``raw`` or ``decimals`` is not a plain non-negative integer,
-    when the result has over 20 whole digits, or from ``below`` on.
+    when the result has over 20 whole digits, or from ``below`` on. Any
+    number of decimals is allowed: where they leave nothing within 18 places,
+    the result is 0 without a cast, which would take long for huge exponents.
     """
     raw = _col(raw)
     decimals = _col(decimals)
     text = F.concat(raw, F.lit("E-"), decimals.cast("string"))
+    nothing_left = decimals.cast("bigint") - F.length(raw) > ETH_DECIMALS
     amount = F.when(is_plain_integer(raw) & decimals.isNotNull() & (decimals >= 0),
-                    text.try_cast(AMOUNT))
+                    F.when(nothing_left, F.lit(0).cast(AMOUNT)).otherwise(text.try_cast(AMOUNT)))
     return amount if below is None else F.when(amount < F.lit(below).cast("decimal(38,0)"), amount)
 
 

@@ -29,8 +29,11 @@ def latest_measurements(history: DataFrame, keys=SERIES, bucket: str = "bucket_e
 
 
 def score(points: DataFrame, keys, bucket: str, value: str = "metric_value", sensitivity: float = 3.0,
-          training: int = 14, min_points: int = 7) -> DataFrame:
-    """Adds training_avg, training_stddev, z_score and is_anomalous per point."""
+          training: int = 14, min_points: int = 7, tolerance: float = 0.0) -> DataFrame:
+    """Adds training_avg, training_stddev, z_score and is_anomalous per point.
+
+    A z_score within ``tolerance`` of the sensitivity isn't flagged, so that rounding doesn't decide.
+    """
     w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(-training, -1)
     v = F.col(value).cast("double")
     n = F.count(v).over(w)
@@ -41,7 +44,7 @@ def score(points: DataFrame, keys, bucket: str, value: str = "metric_value", sen
     z = F.when(enough & (F.col("_sd") != 0), (v - F.col("_avg")) / F.col("_sd"))
     flagged = (F.when(~enough, F.lit(False))
                .when(F.col("_sd") == 0, F.coalesce(v != F.col("_avg"), F.lit(False)))
-               .otherwise(F.coalesce(F.abs(z) > sensitivity, F.lit(False))))
+               .otherwise(F.coalesce(F.abs(z) > sensitivity + tolerance, F.lit(False))))
     return scored.withColumns({
         "training_avg": F.when(enough, F.col("_avg")),
         "training_stddev": F.when(enough, F.col("_sd")),
@@ -74,6 +77,34 @@ def volume_anomalies(stg_w: DataFrame, history: DataFrame, run_ts, **kw) -> Data
             .select("bucket_end", "metric_value", *SCORE_COLUMNS))
 
 
+def daily_counts(rows: DataFrame, time: str, dimensions: list[str]) -> DataFrame:
+    """Rows per day: of the whole table, and of every value of each dimension column.
+
+    Returns dimension and dimension_value (both NULL for the whole table), bucket_date and metric_value. A series has
+    every day from its own first to the last of the table; days without rows count 0. They are filled in from each
+    day to the next one of the series, so values are neither collected nor crossed with a calendar. Rows without a time
+    count nowhere, NULL values of a dimension only in the whole table.
+    """
+    dated = rows.filter(F.col(time).isNotNull()).withColumn("bucket_date", F.to_date(time))
+    whole = dated.groupBy("bucket_date").agg(F.count(F.lit(1)).alias("n"))
+    last = whole.agg(F.max("bucket_date")).first()[0]
+    counts = whole.select(F.lit(None).cast("string").alias("dimension"), F.lit(None).cast("string").alias("dimension_value"), "bucket_date", "n")
+    for column in dimensions:
+        counts = counts.unionByName(dated.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("dimension_value"), "bucket_date")
+                                    .agg(F.count(F.lit(1)).alias("n")).withColumn("dimension", F.lit(column)))
+    following = F.lead("bucket_date").over(Window.partitionBy("dimension", "dimension_value").orderBy("bucket_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last).cast("date"))
+    filled = counts.withColumn("_until", until).select("dimension", "dimension_value", "n", F.posexplode(F.sequence("bucket_date", "_until")).alias("_i", "bucket_date"))
+    return filled.select("dimension", "dimension_value", "bucket_date", F.when(F.col("_i") == 0, F.col("n")).otherwise(0).cast("double").alias("metric_value"))
+
+
+def daily_count_anomalies(rows: DataFrame, time: str, dimensions: list[str], **kw) -> DataFrame:
+    """Daily row counts (see ``daily_counts``), each series scored: silent days and vanished values are flagged too."""
+    keys = ["dimension", "dimension_value"]
+    return score(daily_counts(rows, time, dimensions), keys, "bucket_date", tolerance=1e-9, **kw).select(
+        *keys, "bucket_date", "metric_value", *SCORE_COLUMNS)
+
+
 # -------------------------------------------------------- dimension
 
 
@@ -177,6 +208,17 @@ def event_freshness_anomalies(stg: DataFrame, now, **kw) -> DataFrame:
         "bucket_date", "delay_seconds", *SCORE_COLUMNS)
 
 
+def update_delay_anomalies(rows: DataFrame, event: str, update: str, **kw) -> DataFrame:
+    """Per day of ``update``: the largest delay since ``event`` in seconds, scored against preceding days.
+
+    Days without a row that has both times are absent; a delay is negative where updates come before their events.
+    """
+    delays = rows.filter(F.col(event).isNotNull() & F.col(update).isNotNull()).groupBy(F.to_date(update).alias("bucket_date")).agg(
+        F.max(_seconds(F.col(event), F.col(update))).alias("delay_seconds"))
+    return score(delays.withColumn("_s", F.lit(0)), ["_s"], "bucket_date", value="delay_seconds", **kw).select(
+        "bucket_date", "delay_seconds", *SCORE_COLUMNS)
+
+
 # ------------------------------------------------------ column profiles
 
 STRING_COLUMNS = ["transaction_hash", "wallet_address", "from_address", "to_address"]

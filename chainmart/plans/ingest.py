@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainmart.functions import addresses as A
 from chainmart.functions.amounts import eth_to_wei as eth_to_wei_col
+from chainmart.functions.amounts import exact_sub
 from chainmart.functions.keys import surrogate_key
 from chainmart.operators import discovery as D
 from chainmart.operators import normalize as N
@@ -142,8 +143,7 @@ def token_wallet_net_flows(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("address", "contract_address", "transfer_count",
                       F.col("received").cast("decimal(38,18)").alias("received_amount"),
                       F.col("sent").cast("decimal(38,18)").alias("sent_amount"),
-                      F.try_subtract(F.col("received").cast("decimal(37,18)"), F.col("sent").cast("decimal(37,18)"))
-                      .cast("decimal(38,18)").alias("net_amount"))
+                      exact_sub(F.col("received").cast("decimal(38,18)"), F.col("sent").cast("decimal(38,18)")).alias("net_amount"))
 
 
 def token_transfer_totals(spark: SparkSession, base: str) -> DataFrame:

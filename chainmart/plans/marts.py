@@ -250,6 +250,18 @@ def event_freshness_anomalies(spark: SparkSession, base: str, now=DEFAULT_RUN_TS
     return AN.event_freshness_anomalies(I.stg_transactions(spark, base), now)
 
 
+def load_delay_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Per load day: the longest way of a transaction into the warehouse, scored."""
+    return AN.update_delay_anomalies(I.stg_transactions(spark, base), "transaction_timestamp", "loaded_at")
+
+
+def transaction_volume_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions per day, of the whole table and of each wallet, scored; silent days count 0."""
+    found = AN.daily_count_anomalies(I.stg_transactions(spark, base), "transaction_timestamp", ["wallet_address"])
+    level = F.when(F.col("dimension").isNull(), F.lit("table")).otherwise(F.lit("wallet"))
+    return found.select(level.alias("level"), F.col("dimension_value").alias("wallet_address"), *found.columns[2:])
+
+
 def all_columns_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return AN.all_columns_anomalies(I.stg_transactions(spark, base))
 

@@ -16,6 +16,7 @@ from chainmart.sources import explorer as E
 from chainmart.sources import raw as R
 from chainmart.sources import warehouse as W
 from chainmart.sources.warehouse import TX_COLUMNS, write_table
+from chainmart.streaming.state import read_if_written
 from chainmart.tables import DEFAULT_RUN_TS, mark_time, ts_lit
 
 FETCHED_COLUMNS = ["hash", "wallet_address", "from_address", "to_address", "value_eth", "value_wei", "gas_used",
@@ -140,12 +141,20 @@ def upsert_discovered_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     return write_table(out, f"{out_dir}/raw_wallets").drop("balance_eth")
 
 
-def ensure_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
-    """Unknown fetch-requested wallets, appended to the raw wallet store."""
-    out_dir = out_dir or new_output_dir(spark, "ensure_wallets")
-    new = G.ensure_wallets(_parsed_wallet_docs(spark, base), I.wallet_requests(spark, base), run_ts)
-    new.write.mode("append").parquet(f"{out_dir}/raw_wallets_appended")
-    return spark.read.parquet(f"{out_dir}/raw_wallets_appended")
+def ensure_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, store: str | None = None) -> DataFrame:
+    """Unknown fetch-requested wallets, appended to the raw wallet store as documents, and returned.
+
+    ``store`` is the folder of the store, which begins as a copy of the table folder's documents if there is nothing
+    yet. A later run over the same store knows what this one added.
+    """
+    out_dir = new_output_dir(spark, "ensure_wallets")
+    store = store or f"{out_dir}/raw_wallets.parquet"
+    if read_if_written(spark, store) is None:
+        I.raw_wallet_docs(spark, base).write.parquet(store)
+    known = R.parse_raw_wallets(spark.read.parquet(store))
+    new = write_table(G.ensure_wallets(known, I.wallet_requests(spark, base), run_ts), f"{out_dir}/new_wallets")
+    R.wallet_documents(new).write.mode("append").parquet(store)
+    return new
 
 
 def lookup_wallets(spark: SparkSession, base: str) -> DataFrame:

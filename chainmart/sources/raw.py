@@ -8,7 +8,7 @@ writer. Defaults apply whether a field is missing or JSON null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.functions import extjson as X
@@ -45,6 +45,17 @@ def scan_raw_wallets(raw: DataFrame, keep_missing_address: bool = False) -> Data
     return with_address(parse_raw_wallets(raw), keep_missing_address)
 
 
+def wallet_documents(wallets: DataFrame) -> DataFrame:
+    """Wallet rows as documents of the raw store; ids follow from the addresses."""
+    doc_id = F.substring(F.md5("address"), 1, 24)
+
+    def date(c: str) -> Column:
+        return F.struct(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("$date")).alias(c)
+
+    doc = F.to_json(F.struct(F.struct(doc_id.alias("$oid")).alias("_id"), "address", date("added_at"), date("last_updated"), "transaction_count"))
+    return wallets.select(doc_id.alias("doc_id"), doc.alias("doc"))
+
+
 def with_address(parsed: DataFrame, keep_missing_address: bool = False) -> DataFrame:
     """Parsed wallet documents as wallet rows (see ``scan_raw_wallets``)."""
     if not keep_missing_address:
