@@ -167,15 +167,16 @@ def account_history(chain: DataFrame, wallets: DataFrame, start_block: int = 0,
                     page: int = 1, size: int = 100) -> DataFrame:
     """Per wallet, its newest chain rows in a block range, paged.
 
-    Rows are ranked per party address before meeting the wallet table, and
-    the rank filter lets Spark keep only ``page * size`` rows per address in
-    each partition before the shuffle, so a hot address stays cheap.
+    Only tracked addresses are ranked: the others are dropped by a semi-join
+    first. The rank filter lets Spark keep only ``page * size`` rows per address
+    in each partition before the shuffle, so a hot address stays cheap.
     """
     lo, hi = (page - 1) * size, page * size
     rows = chain.filter(F.col("block_number").between(start_block, end_block))
     parties = rows.select(F.explode(F.array_distinct(F.array("from_address", "to_address"))).alias("party"),
                           "transaction_hash", "block_number", "from_address", "to_address", "value_eth",
                           "transaction_timestamp").filter(F.col("party").isNotNull())
+    parties = parties.join(wallets.select(F.col("wallet_address").alias("party")).distinct(), "party", "left_semi")
     w = Window.partitionBy("party").orderBy(F.col("block_number").desc_nulls_last(),
                                             F.col("transaction_hash").asc_nulls_last())
     ranked = parties.withColumn("rank", F.row_number().over(w)).filter((F.col("rank") > lo) & (F.col("rank") <= hi))

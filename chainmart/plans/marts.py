@@ -19,6 +19,8 @@ from chainmart.tables import DEFAULT_RUN_TS
 # Relative error asked of the approximate distinct counts; the estimates
 # must stay within 5%, so the standard error is kept five times smaller.
 APPROX_RSD = 0.01
+#: Sketches of 2**14 registers are off by under 1 % as a rule.
+SKETCH_BITS = 14
 
 
 # ------------------------------------------------------------------ models
@@ -138,12 +140,12 @@ def approx_daily_unique_wallets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_wallet_counterparties(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate distinct counterparties per wallet address."""
+    """Approximate distinct counterparties per wallet address, by sketches that hold a few bytes for a few of them."""
     stg = I.stg_transactions(spark, base).filter(F.col("wallet_address").isNotNull())
     cp = F.when(F.col("from_address") == F.col("wallet_address"), F.col("to_address")).otherwise(F.col("from_address"))
     cp = F.when((cp != "") & (cp != F.col("wallet_address")), cp)
     return (stg.groupBy("wallet_address")
-            .agg(F.approx_count_distinct(cp, APPROX_RSD).cast("double").alias("approx_counterparties")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cp, SKETCH_BITS)).cast("double").alias("approx_counterparties")))
 
 
 def discovery_rounds(spark: SparkSession, base: str, max_rounds: int = 5) -> DataFrame:

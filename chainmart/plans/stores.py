@@ -10,6 +10,7 @@ from chainmart.operators import discovery as D
 from chainmart.operators import merge as G
 from chainmart.operators import normalize as N
 from chainmart.operators import reports as P
+from chainmart.operators.record_history import wallet_record_history as wallet_versions
 from chainmart.plans import inputs as I
 from chainmart.session import new_output_dir
 from chainmart.sources import explorer as E
@@ -157,6 +158,12 @@ def ensure_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, store:
     return new
 
 
+def wallet_record_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each wallet's stored record, from the requests and replies that changed it."""
+    replies = I.responses(spark, base).filter(F.col("action") == "txlist")
+    return wallet_versions(I.wallet_requests(spark, base), E.fetch_outcomes(replies, keep_landed_at=True))
+
+
 def lookup_wallets(spark: SparkSession, base: str) -> DataFrame:
     """Lookup requests answered from the raw wallet store."""
     lookups = I.wallet_requests(spark, base).filter(F.col("kind") == "lookup")

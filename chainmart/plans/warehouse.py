@@ -12,6 +12,7 @@ from chainmart.operators import anomalies as AN
 from chainmart.operators import merge as G
 from chainmart.operators import models as M
 from chainmart.operators import quality as Q
+from chainmart.operators import repair as RP
 from chainmart.plans import inputs as I
 from chainmart.plans import stores
 from chainmart.session import new_output_dir
@@ -341,3 +342,29 @@ def daily_summary_replayed_runs(spark: SparkSession, base: str, first_run="2024-
                  F.sum("value_eth").alias("total_volume_eth"),
                  F.sum(F.when(F.col("is_error"), 1).otherwise(0)).cast("bigint").alias("failed_transactions"),
                  F.max("written_at").alias("written_at")))
+
+
+# ------------------------------------------------------------------- repair
+
+def repair_warehouse(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
+    """Repair both warehouse tables until their declared checks pass; returns what was changed.
+
+    Writes the repaired tables, the rows that were taken out with a reason (``wallets_set_aside`` and
+    ``transactions_set_aside``) and the results of the uniqueness and not-null checks (``checks``).
+    """
+    out_dir = out_dir or new_output_dir(spark, "repair_warehouse")
+    run = ts_lit(run_ts)
+    plans = {"wallets": (I.dw_wallets(spark, base), "address", ["id", "address"], {"loaded_at": run, "transaction_count": F.lit(0)}),
+             "transactions": (I.dw_transactions(spark, base), "hash", ["timestamp", "id", "hash"], {"loaded_at": run})}
+    tables, logs = {}, []
+    for name, (rows, key, required, defaults) in plans.items():
+        judged = write_table(RP.judge_rows(rows, key, required, defaults), f"{out_dir}/{name}_judged")
+        tables[name] = write_table(RP.repaired(judged, defaults), f"{out_dir}/dw_{name}.parquet")
+        judged.filter(F.col("_action").isin("merged", "quarantined")).write.mode("overwrite").parquet(f"{out_dir}/{name}_set_aside")
+        logs.append(RP.change_log(judged, name))
+    unique = Q.unique_failures(tables, [c for c in Q.UNIQUE_CHECKS if c[0] in tables])
+    nulls = Q.check_not_null(tables, [c for c in Q.NOT_NULL_CHECKS if c[0] in tables]).select(
+        "table_name", "column_name", F.lit("not_null").alias("check_name"), F.lit("error").alias("severity"), F.col("null_rows").alias("failures"))
+    checks = spark.createDataFrame(unique, "table_name string, column_name string, check_name string, severity string, failures bigint")
+    Q.with_status(checks.unionByName(nulls)).write.mode("overwrite").parquet(f"{out_dir}/checks")
+    return logs[0].unionByName(logs[1])
