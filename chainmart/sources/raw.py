@@ -107,7 +107,7 @@ def scan_raw_transactions(raw: DataFrame) -> DataFrame:
 def changed_since(df: DataFrame, column: str, watermark) -> DataFrame:
     """Rows strictly after the watermark; all rows when there is none.
 
-    The watermark is a literal, so the predicate reaches the scan.
+    The times lie inside the documents, so all of these are parsed first.
     """
     if watermark is None:
         return df

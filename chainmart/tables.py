@@ -54,8 +54,7 @@ def ts_to_epoch_seconds(ts: Column) -> Column:
 def mark_time(sync_marks: DataFrame, mark_id: str):
     """The stored time of one sync mark, or None when the row is absent.
 
-    Only this single scalar reaches the driver; it becomes a literal so that
-    the comparison is pushed into the Parquet scan.
+    Only this single scalar reaches the driver; comparisons take it as a literal.
     """
     rows = (sync_marks.filter(F.col("mark_id") == mark_id)
             .agg(F.max("mark_time").alias("t")).collect())
