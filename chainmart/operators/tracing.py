@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from chainmart.session import shared_dir
 
 
-def transfers(stg: DataFrame) -> DataFrame:
+def payments(stg: DataFrame) -> DataFrame:
     """Staged transactions that moved an amount between two known parties."""
     def known(c):
         return F.col(c).isNotNull() & (F.col(c) != "")
 
     return (stg.filter((F.col("value_eth") > 0) & ~F.coalesce("is_error", F.lit(False))
-                       & F.col("transaction_timestamp").isNotNull() & known("from_address") & known("to_address"))
+                       & known("from_address") & known("to_address"))
             .select("transaction_hash", "from_address", "to_address", "value_eth", "transaction_timestamp"))
 
 
+def transfers(stg: DataFrame) -> DataFrame:
+    """Payments whose time is known."""
+    return payments(stg).filter(F.col("transaction_timestamp").isNotNull())
+
+
 def busiest_sender(moves: DataFrame) -> str | None:
     """The sender of the most transfers, then the smallest address."""
     top = (moves.groupBy("from_address").agg(F.count(F.lit(1)).alias("n"))
