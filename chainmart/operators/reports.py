@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainmart.operators.ids import assign_ids
+
 AMOUNT = "decimal(38,18)"
 
 
@@ -139,16 +141,26 @@ def list_wallets(parsed_wallets: DataFrame, limit: int = 100) -> DataFrame:
                        F.lit(total).cast("bigint").alias("total_count"))
 
 
-def page_transactions(parsed_transactions: DataFrame, limit: int = 100, skip: int = 0) -> DataFrame:
+def page_transactions(parsed_transactions: DataFrame, limit: int = 100, skip: int = 0,
+                      top_rows: int = 10_000) -> DataFrame:
     """An offset page of transaction documents by hash (missing first), then
-    doc_id, with the position in the full order and the total count."""
-    total = parsed_transactions.count()
+    doc_id, with the position in the full order and the total count.
+
+    Pages within the first ``top_rows`` rows are found by a top-k search. For
+    later ones all rows are numbered in ranges of the order, so that no task
+    gathers the rows before the page.
+    """
+    rows = parsed_transactions.select("doc_id", "hash", "wallet_address", "from_address", "to_address", "value_eth",
+                                      "timestamp", "is_error", "fetched_at")
     order = [F.col("hash").asc_nulls_first(), F.col("doc_id").asc()]
-    page = parsed_transactions.orderBy(*order).limit(skip + limit)
-    ranked = page.select("*", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"))
-    return (ranked.filter(F.col("rank") > skip)
-            .select("rank", "doc_id", "hash", "wallet_address", "from_address", "to_address", "value_eth",
-                    "timestamp", "is_error", "fetched_at", F.lit(total).cast("bigint").alias("total_count")))
+    if skip + limit <= top_rows:
+        total = parsed_transactions.count()
+        ranked = rows.orderBy(*order).limit(skip + limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    else:
+        ranked = assign_ids(rows, order, 0, "rank")
+        total = ranked.count()
+    return (ranked.filter((F.col("rank") > skip) & (F.col("rank") <= skip + limit))
+            .select(F.col("rank").cast("bigint").alias("rank"), *rows.columns, F.lit(total).cast("bigint").alias("total_count")))
 
 
 def lookup_wallets(lookups: DataFrame, scanned_wallets: DataFrame) -> DataFrame:

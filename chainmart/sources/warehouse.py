@@ -120,8 +120,12 @@ def with_transaction_date(transactions: DataFrame) -> DataFrame:
 
 
 def publish_by_day(spark: SparkSession, transactions: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the transactions partitioned by day."""
-    out = with_transaction_date(transactions)
+    """Replace the table at ``path`` with the transactions partitioned by day.
+
+    Rows are gathered by day before the write, and busy days split by size, so
+    that a day gets as many files as it fills instead of one from every task.
+    """
+    out = with_transaction_date(transactions).hint("rebalance", F.col("transaction_date"))
     out.write.mode("overwrite").partitionBy("transaction_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*TX_COLUMNS, "transaction_date")
