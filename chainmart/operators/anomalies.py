@@ -154,7 +154,7 @@ def _seconds(a: Column, b: Column) -> Column:
     return micros_between(a, b).cast("double") / 1e6
 
 
-def _freshness_frame(stg: DataFrame) -> DataFrame:
+def daily_freshness(stg: DataFrame) -> DataFrame:
     """Per day of the span: longest gap ending in the day, and the latest time
     at or before the day's end.
 
@@ -187,27 +187,35 @@ def _freshness_frame(stg: DataFrame) -> DataFrame:
     return frame.filter(F.col("_in_span")).drop("_in_span")
 
 
-def freshness_anomalies(stg: DataFrame, **kw) -> DataFrame:
-    """Per day: the longest silence between consecutive transaction times,
-    the day's end counting as a point, scored against preceding days."""
-    f = _freshness_frame(stg)
+def score_silences(days: DataFrame, **kw) -> DataFrame:
+    """The longest silence per day of ``daily_freshness``, scored against preceding days."""
     end_gap = _seconds(F.col("_last_le"), F.col("_end"))
-    pts = f.select("bucket_date", F.greatest(F.col("_gap"), end_gap).alias("freshness_seconds"),
-                   F.lit(0).alias("_s"))
+    pts = days.select("bucket_date", F.greatest(F.col("_gap"), end_gap).alias("freshness_seconds"),
+                      F.lit(0).alias("_s"))
     return score(pts, ["_s"], "bucket_date", value="freshness_seconds", **kw).select(
         "bucket_date", "freshness_seconds", *SCORE_COLUMNS)
 
 
-def event_freshness_anomalies(stg: DataFrame, now, **kw) -> DataFrame:
-    """Per day: time from the newest event so far to the earlier of the day's
-    end and ``now``, scored against preceding days."""
-    f = _freshness_frame(stg)
+def score_event_delays(days: DataFrame, now, **kw) -> DataFrame:
+    """The time since the newest event per day of ``daily_freshness``, scored against preceding days."""
     cut = F.least(F.col("_end"), ts_lit(now))
-    pts = f.select("bucket_date", _seconds(F.col("_last_le"), cut).alias("delay_seconds"), F.lit(0).alias("_s"))
+    pts = days.select("bucket_date", _seconds(F.col("_last_le"), cut).alias("delay_seconds"), F.lit(0).alias("_s"))
     return score(pts, ["_s"], "bucket_date", value="delay_seconds", **kw).select(
         "bucket_date", "delay_seconds", *SCORE_COLUMNS)
 
 
+def freshness_anomalies(stg: DataFrame, **kw) -> DataFrame:
+    """Per day: the longest silence between consecutive transaction times,
+    the day's end counting as a point, scored against preceding days."""
+    return score_silences(daily_freshness(stg), **kw)
+
+
+def event_freshness_anomalies(stg: DataFrame, now, **kw) -> DataFrame:
+    """Per day: time from the newest event so far to the earlier of the day's
+    end and ``now``, scored against preceding days."""
+    return score_event_delays(daily_freshness(stg), now, **kw)
+
+
 def update_delay_anomalies(rows: DataFrame, event: str, update: str, **kw) -> DataFrame:
     """Per day of ``update``: the largest delay since ``event`` in seconds, scored against preceding days.
 
@@ -225,6 +233,8 @@ STRING_COLUMNS = ["transaction_hash", "wallet_address", "from_address", "to_addr
 NUMBER_COLUMNS = ["transaction_id", "value_eth", "gas_used", "gas_price", "block_number"]
 BOOLEAN_COLUMNS = ["is_error"]
 TIME_COLUMNS = ["transaction_timestamp", "loaded_at"]
+PROFILED_COLUMNS = {**dict.fromkeys(STRING_COLUMNS, "string"), **dict.fromkeys(NUMBER_COLUMNS, "number"),
+                    **dict.fromkeys(BOOLEAN_COLUMNS, "boolean"), **dict.fromkeys(TIME_COLUMNS, "time")}
 
 
 def _profile_metrics(columns: dict[str, str]):
@@ -267,17 +277,23 @@ def daily_profile(stg: DataFrame, columns: dict[str, str]) -> DataFrame:
     return wide.select("bucket_date", F.inline(entries))
 
 
+def score_profile(profile: DataFrame, **kw) -> DataFrame:
+    """Every series of a ``daily_profile``, scored."""
+    return score(profile, ["column_name", "metric_name"], "bucket_date", **kw).select(
+        "bucket_date", "column_name", "metric_name", "metric_value", "z_score", "is_anomalous")
+
+
+def score_column(profile: DataFrame, column: str, metrics=("average", "null_count"), **kw) -> DataFrame:
+    """Chosen metrics of one column of a ``daily_profile``, each series scored."""
+    chosen = profile.filter((F.col("column_name") == column) & F.col("metric_name").isin(*metrics))
+    return score_profile(chosen, **kw).drop("column_name")
+
+
 def all_columns_anomalies(stg: DataFrame, **kw) -> DataFrame:
     """Daily profile of every staged transaction column, every series scored."""
-    cols = {**{c: "string" for c in STRING_COLUMNS}, **{c: "number" for c in NUMBER_COLUMNS},
-            **{c: "boolean" for c in BOOLEAN_COLUMNS}, **{c: "time" for c in TIME_COLUMNS}}
-    prof = daily_profile(stg, cols)
-    return score(prof, ["column_name", "metric_name"], "bucket_date", **kw).select(
-        "bucket_date", "column_name", "metric_name", "metric_value", "z_score", "is_anomalous")
+    return score_profile(daily_profile(stg, PROFILED_COLUMNS), **kw)
 
 
 def column_anomalies(stg: DataFrame, column: str = "value_eth", metrics=("average", "null_count"), **kw) -> DataFrame:
     """Chosen daily metrics of one column, each series scored."""
-    prof = daily_profile(stg, {column: "number"}).filter(F.col("metric_name").isin(*metrics))
-    return score(prof, ["metric_name"], "bucket_date", **kw).select(
-        "bucket_date", "metric_name", "metric_value", "z_score", "is_anomalous")
+    return score_column(daily_profile(stg, {column: "number"}), column, metrics, **kw)

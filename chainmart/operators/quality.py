@@ -99,11 +99,15 @@ def unique_failures(tables: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> list[
     """(table, column, "unique", "error", distinct duplicated values) per check.
 
     All checks are answered by one aggregate over the union of
-    (table, column, value); only the per-check counts reach the driver.
+    (table, column, value), for which each table is read once; only the
+    per-check counts reach the driver.
     """
-    parts = [tables[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                              F.col(c).cast("string").alias("value")).filter(F.col("value").isNotNull())
-             for t, c in checks]
+    by_table: dict[str, list[str]] = {}
+    for t, c in checks:
+        by_table.setdefault(t, []).append(c)
+    parts = [tables[t].select(F.lit(t).alias("table_name"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])))
+        .filter(F.col("value").isNotNull()) for t, cols in by_table.items()]
     dup = (reduce(DataFrame.unionByName, parts)
            .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
            .filter(F.col("n") > 1)
@@ -122,8 +126,8 @@ def newest_bucket_flags(scored: DataFrame, bucket: str | None) -> DataFrame:
 
     ``bucket=None`` means the output already holds only the newest run.
     """
+    flags = F.count_if(F.col("is_anomalous")).cast("bigint").alias("failures")
     if bucket is None:
-        return scored.agg(F.count_if(F.col("is_anomalous")).cast("bigint").alias("failures"))
-    newest = scored.agg(F.max(bucket).alias("_newest"))
-    j = scored.join(newest, scored[bucket] == newest["_newest"])
-    return j.agg(F.count_if(F.col("is_anomalous")).cast("bigint").alias("failures"))
+        return scored.agg(flags)
+    return (scored.groupBy(bucket).agg(flags)
+            .agg(F.coalesce(F.max_by("failures", bucket), F.lit(0).cast("bigint")).alias("failures")))

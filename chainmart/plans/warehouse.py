@@ -15,7 +15,7 @@ from chainmart.operators import quality as Q
 from chainmart.operators import repair as RP
 from chainmart.plans import inputs as I
 from chainmart.plans import stores
-from chainmart.session import new_output_dir
+from chainmart.session import new_output_dir, shared_dir, side_by_side
 from chainmart.sources import raw as R
 from chainmart.sources import warehouse as W
 from chainmart.sources.warehouse import write_table
@@ -39,24 +39,29 @@ def build_models(wallets: DataFrame, transactions: DataFrame, run_ts, out_dir: s
     Staged, operational and intermediate models are written once per run and
     read back, so that every later model and check reads them instead of
     recomputing the deduplication, the windows, the joins and the distinct
-    counts; the four marts are written in full.
+    counts; the four marts are written in full. Branches that need only the
+    staged transactions are built side by side.
     """
     m: dict[str, DataFrame] = {}
+
+    def write(name: str, model: DataFrame) -> None:
+        m[name] = write_table(model, f"{out_dir}/{name}")
+
+    def wallet_marts() -> None:
+        write("int_wallet_transactions", M.int_wallet_transactions(m["ods_wallets"], m["stg_transactions"]))
+        write("fct_wallet_activity", M.fct_wallet_activity(m["int_wallet_transactions"], run_ts))
+        write("dim_wallets", M.dim_wallets(m["ods_wallets"], m["fct_wallet_activity"]))
+
+    def daily_marts() -> None:
+        write("int_daily_transactions", M.int_daily_transactions(m["stg_transactions"]))
+        write("daily_transaction_summary", M.daily_transaction_summary(m["int_daily_transactions"], run_ts))
+
     m["stg_wallets"] = M.stg_wallets(wallets)
-    m["stg_transactions"] = write_table(M.stg_transactions(transactions), f"{out_dir}/stg_transactions")
     m["ods_wallets"] = M.ods_wallets(m["stg_wallets"])
-    m["ods_transactions"] = write_table(M.ods_transactions(m["stg_transactions"]), f"{out_dir}/ods_transactions")
-    m["int_wallet_transactions"] = write_table(M.int_wallet_transactions(m["ods_wallets"], m["stg_transactions"]),
-                                               f"{out_dir}/int_wallet_transactions")
-    m["int_daily_transactions"] = write_table(M.int_daily_transactions(m["stg_transactions"]),
-                                              f"{out_dir}/int_daily_transactions")
-    m["fct_wallet_activity"] = write_table(M.fct_wallet_activity(m["int_wallet_transactions"], run_ts),
-                                           f"{out_dir}/fct_wallet_activity")
-    m["dim_wallets"] = write_table(M.dim_wallets(m["ods_wallets"], m["fct_wallet_activity"]), f"{out_dir}/dim_wallets")
-    m["daily_transaction_summary"] = write_table(
-        M.daily_transaction_summary(m["int_daily_transactions"], run_ts), f"{out_dir}/daily_transaction_summary")
-    m["transactions_append"] = write_table(M.transactions_append_rows(m["stg_transactions"], run_ts),
-                                           f"{out_dir}/transactions_append")
+    write("stg_transactions", M.stg_transactions(transactions))
+    side_by_side(transactions.sparkSession, wallet_marts, daily_marts,
+                 lambda: write("ods_transactions", M.ods_transactions(m["stg_transactions"])),
+                 lambda: write("transactions_append", M.transactions_append_rows(m["stg_transactions"], run_ts)))
     return m
 
 
@@ -67,41 +72,54 @@ def run_checks(models: dict[str, DataFrame], wallets: DataFrame, transactions: D
     Each group of checks (uniqueness, not-null, accepted values,
     relationships, each monitor) runs as its own distributed query and
     yields at most a few dozen rows; only those rows are gathered into the
-    51-row report, so no giant union plan has to be analysed.
+    51-row report, so no giant union plan has to be analysed. The groups run
+    side by side. Monitors of the same table share one pass over it.
     """
     spark = wallets.sparkSession
+    shared_dir(spark)
     tables = dict(models)
     tables["wallets"] = wallets
     tables["transactions"] = transactions
-    rows = []
-    rows += Q.unique_failures(tables)
-    rows += [(r["table_name"], r["column_name"], "not_null", "error", r["null_rows"])
-             for r in Q.check_not_null(tables, Q.NOT_NULL_CHECKS).collect()]
-    accepted = Q.check_accepted_values(models["stg_transactions"], "is_error", [True, False]).count()
-    rows.append(("stg_transactions", "is_error", "accepted_values", "error", accepted))
-    orphans = Q.check_relationships(models["fct_wallet_activity"], "wallet_id", models["dim_wallets"],
-                                    "wallet_id").count()
-    rows.append(("fct_wallet_activity", "wallet_id", "relationships", "error", orphans))
-
     if history is None:
         history = spark.createDataFrame([], "metric_id string, table_name string, column_name string, "
                                             "metric_name string, dimension string, dimension_value string, "
                                             "bucket_start timestamp_ntz, bucket_end timestamp_ntz, "
                                             "metric_value double, updated_at timestamp_ntz")
-    stg_t = models["stg_transactions"]
-    monitor_out = {
-        "volume_anomalies": lambda: (AN.volume_anomalies(models["stg_wallets"], history, run_ts), "bucket_end"),
-        "freshness_anomalies": lambda: (AN.freshness_anomalies(stg_t), "bucket_date"),
-        "event_freshness_anomalies": lambda: (AN.event_freshness_anomalies(stg_t, run_ts), "bucket_date"),
-        "all_columns_anomalies": lambda: (AN.all_columns_anomalies(stg_t), "bucket_date"),
-        "column_anomalies": lambda: (AN.column_anomalies(stg_t), "bucket_date"),
-        "dimension_anomalies": lambda: (AN.dimension_anomalies(models["fct_wallet_activity"], history, run_ts),
-                                        None),
-    }
-    for table_name, column_name, check, severity in Q.MONITORS:
-        scored, bucket = monitor_out[check]()
-        flagged = Q.newest_bucket_flags(scored, bucket).collect()[0]["failures"]
-        rows.append((table_name, column_name, check, severity, flagged))
+    stg_t, fct = models["stg_transactions"], models["fct_wallet_activity"]
+
+    def not_null() -> list[tuple]:
+        return [(r["table_name"], r["column_name"], "not_null", "error", r["null_rows"])
+                for r in Q.check_not_null(tables, Q.NOT_NULL_CHECKS).collect()]
+
+    def accepted_values() -> list[tuple]:
+        unknown = Q.check_accepted_values(stg_t, "is_error", [True, False]).count()
+        return [("stg_transactions", "is_error", "accepted_values", "error", unknown)]
+
+    def relationships() -> list[tuple]:
+        orphans = Q.check_relationships(fct, "wallet_id", models["dim_wallets"], "wallet_id").count()
+        return [("fct_wallet_activity", "wallet_id", "relationships", "error", orphans)]
+
+    def flagged(check: str, scored: DataFrame, bucket: str | None) -> tuple:
+        table_name, column_name, _, severity = next(m for m in Q.MONITORS if m[2] == check)
+        return table_name, column_name, check, severity, Q.newest_bucket_flags(scored, bucket).collect()[0]["failures"]
+
+    def run_monitors() -> list[tuple]:
+        return [flagged("volume_anomalies", AN.volume_anomalies(models["stg_wallets"], history, run_ts), "bucket_end"),
+                flagged("dimension_anomalies", AN.dimension_anomalies(fct, history, run_ts), None)]
+
+    def freshness_monitors() -> list[tuple]:
+        days = AN.daily_freshness(stg_t).checkpoint()
+        return [flagged("freshness_anomalies", AN.score_silences(days), "bucket_date"),
+                flagged("event_freshness_anomalies", AN.score_event_delays(days, run_ts), "bucket_date")]
+
+    def column_monitors() -> list[tuple]:
+        profile = AN.daily_profile(stg_t, AN.PROFILED_COLUMNS).checkpoint()
+        return [flagged("all_columns_anomalies", AN.score_profile(profile), "bucket_date"),
+                flagged("column_anomalies", AN.score_column(profile, "value_eth"), "bucket_date")]
+
+    groups = side_by_side(spark, lambda: Q.unique_failures(tables), not_null, accepted_values, relationships,
+                          run_monitors, freshness_monitors, column_monitors)
+    rows = [row for group in groups for row in group]
     report = spark.createDataFrame(
         rows, "table_name string, column_name string, check_name string, severity string, failures bigint")
     return Q.with_status(report).select(*Q.REPORT_COLUMNS)

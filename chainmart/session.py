@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -66,3 +70,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/chainmart-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Results of jobs that don't need each other, run at the same time.
+
+    The last tasks of one job then leave no executors idle, and many small
+    jobs don't wait for each other. The first failure is raised.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [started.result() for started in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
