@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainmart.functions.addresses import ascii_lower
@@ -306,52 +309,54 @@ def stale_daily_summary_days(spark: SparkSession, base: str) -> DataFrame:
                     .cast("bigint").alias("missing_rows")))
 
 
+def last_writers(changes: list[tuple], first_run: dt.date, last_run: dt.date) -> dict[dt.date, dt.date]:
+    """For each day stored after the last run, the run that wrote it last.
+
+    ``changes`` holds (run, day, n): from that run on, n more (or fewer) staged rows are dated that day. A run
+    replaces the newest stored day and adds later ones. If no row is dated that day or later any more, the day is
+    gone and the next run starts from the stored day before it.
+    """
+    by_run: dict[dt.date, list[tuple]] = {}
+    for run, day, n in changes:
+        by_run.setdefault(run, []).append((day, n))
+    rows: Counter = Counter()
+    written: dict[dt.date, dt.date] = {}
+    for run in (first_run + dt.timedelta(days=i) for i in range((last_run - first_run).days + 1)):
+        for day, n in by_run.get(run, []):
+            rows[day] += n
+        newest = max(written, default=dt.date.min)
+        written = ({day: writer for day, writer in written.items() if day < newest}
+                   | {day: run for day, n in rows.items() if n > 0 and day >= newest})
+    return written
+
+
 def daily_summary_replayed_runs(spark: SparkSession, base: str, first_run="2024-01-02", last_run="2024-05-10"
                                 ) -> DataFrame:
     """The incremental daily summary after a run at every midnight.
 
-    Not replayed run by run: run R rewrites the days on or after D_R, the
-    newest date seen by the run before it, so a date d is last written by the
-    latest run R with D_R <= d and holds that run's view of the day. A copy of
-    a hash is the staged winner for the cut-offs after its own load and up to
-    the next copy's load. So one pass over the rows, joined to a per-date
-    cut-off table with one row per day, gives every run's final word. The
-    run and date tables are as small as the number of days in the span.
+    Not replayed run by run: a copy of a hash is staged from the run after its own load up to the run after the next
+    copy's load. So the rows a day has at each run follow from one pass over the table; from these counts, at most
+    one per day and run, ``last_writers`` finds the run that last wrote each day. A second pass summarises each day
+    as that run saw it.
     """
-    first = F.to_date(F.lit(first_run))
-    last = F.to_date(F.lit(last_run))
-    tx = I.dw_transactions(spark, base).filter(F.col("loaded_at").isNotNull())
+    first, last = dt.date.fromisoformat(first_run), dt.date.fromisoformat(last_run)
     order = Window.partitionBy("hash").orderBy(F.col("loaded_at").asc(), F.col("id").asc())
-    copies = tx.withColumn("_next", F.lead("loaded_at").over(order))
-
-    # the run that first sees a row: the midnight after its load
-    first_seen = F.greatest(F.date_add(F.to_date("loaded_at"), 1), first)
-    # a copy replaced before that midnight is never staged and moves no date
-    replaced = F.greatest(F.date_add(F.to_date("_next"), 1), first)
-    seen = (copies.filter(F.col("timestamp").isNotNull() & (F.col("_next").isNull() | (replaced > first_seen)))
-            .select(first_seen.alias("run"), F.to_date("timestamp").alias("_d"))
-            .filter(F.col("run") <= last))
-    per_run = seen.groupBy("run").agg(F.max("_d").alias("_max_new"))
-    runs = spark.range(1).select(F.explode(F.sequence(first, last)).alias("run"))
-    upto = Window.orderBy("run")
-    runs = (runs.join(per_run, "run", "left")
-            .withColumn("_maxdate", F.max("_max_new").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("_D", F.lag("_maxdate").over(upto)))
-    # NULL bound: nothing stored yet, so the run writes every day
-    bound = F.coalesce(F.col("_D"), F.to_date(F.lit("0001-01-01")))
-    writers = runs.groupBy(bound.alias("_k")).agg(F.max("run").alias("_writer"))
-    marks = (writers.unionByName(seen.select(F.col("_d").alias("_k")).distinct()
-                                 .withColumn("_writer", F.lit(None).cast("date"))))
-    ffill = Window.orderBy(F.col("_k"), F.col("_writer").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    cutoffs = (marks.filter(F.col("_writer").isNull())
-               .select("_k").join(
-                   marks.withColumn("_w", F.last("_writer", ignorenulls=True).over(ffill))
-                   .filter(F.col("_writer").isNull()).select("_k", "_w"), "_k")
-               .filter(F.col("_w").isNotNull())
-               .select(F.col("_k").alias("_d"), F.col("_w").cast("timestamp_ntz").alias("written_at")))
-
-    rows = copies.filter(F.col("timestamp").isNotNull()).withColumn("_d", F.to_date("timestamp"))
-    chosen = (rows.join(cutoffs, "_d")
+    copies = (I.dw_transactions(spark, base).filter(F.col("loaded_at").isNotNull())
+              .withColumn("_next", F.lead("loaded_at").over(order))
+              .filter(F.col("timestamp").isNotNull()).withColumn("_d", F.to_date("timestamp")))
+
+    def run_after(load: str) -> Column:
+        return F.greatest(F.date_add(F.to_date(load), 1), F.lit(first))
+
+    comes = F.struct(run_after("loaded_at").alias("run"), F.lit(1).alias("n"))
+    goes = F.struct(F.when(F.col("_next").isNotNull(), run_after("_next")).alias("run"), F.lit(-1).alias("n"))
+    changes = (copies.select("_d", F.inline(F.array(comes, goes))).filter(F.col("run") <= F.lit(last))
+               .groupBy("run", "_d").agg(F.sum("n").alias("n")).filter(F.col("n") != 0))
+    writers = last_writers([tuple(r) for r in changes.select("run", "_d", "n").collect()], first, last)
+    cutoffs = spark.createDataFrame([(day, dt.datetime.combine(run, dt.time())) for day, run in writers.items()],
+                                    "_d date, written_at timestamp_ntz")
+
+    chosen = (copies.join(cutoffs, "_d")
               .filter((F.col("loaded_at") < F.col("written_at"))
                       & (F.col("_next").isNull() | (F.col("_next") >= F.col("written_at")))))
     return (chosen.groupBy(F.col("_d").alias("transaction_date"))

@@ -1,4 +1,4 @@
-with runs as (
+with recursive runs as (
   select cast(r as timestamp) as run
   from generate_series(timestamp '2024-01-02 00:00:00', timestamp '2024-05-10 00:00:00', interval 1 day) g(r)
 ), seen as (
@@ -13,15 +13,21 @@ with runs as (
          count(*) filter (where is_error) as failed_transactions
   from stg where "timestamp" is not null
   group by run, cast("timestamp" as date)
-), maxes as (
-  select r.run, (select max(transaction_date) from daily d where d.run = r.run) as maxdate from runs r
-), bounds as (
-  select run, lag(maxdate) over (order by run) as d from maxes
+), fresh as (
+  select r.run, coalesce(list(d.transaction_date) filter (where d.transaction_date is not null), []) as days
+  from runs r left join daily d on d.run = r.run group by r.run
+), stored as (
+  select run, days, cast(null as date) as newest from fresh where run = timestamp '2024-01-02 00:00:00'
+  union all
+  select f.run, list_concat(list_filter(s.days, lambda x: x < list_max(s.days)),
+                            list_filter(f.days, lambda x: x >= coalesce(list_max(s.days), x))), list_max(s.days)
+  from stored s join fresh f on f.run = s.run + interval 1 day
 ), writes as (
   select daily.*, row_number() over (partition by transaction_date order by daily.run desc) as k
-  from daily join bounds b on b.run = daily.run
-  where b.d is null or daily.transaction_date >= b.d
+  from daily join stored b on b.run = daily.run
+  where b.newest is null or daily.transaction_date >= b.newest
 )
 select transaction_date, transaction_count, unique_wallets, total_volume_eth, failed_transactions,
        run as written_at
-from writes where k = 1
+from writes
+where k = 1 and list_contains((select days from stored order by run desc limit 1), transaction_date)

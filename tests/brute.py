@@ -34,6 +34,7 @@ def replay_daily_summary(rows, first_run: dt.date, last_run: dt.date):
                 d["v"] = r[5] if d["v"] is None else d["v"] + r[5]
             d["f"] += 1 if r[9] else 0
         newest = max(stored) if stored else None
+        stored.pop(newest, None)
         for day, d in days.items():
             if newest is None or day >= newest:
                 stored[day] = (d["n"], len(d["w"]), d["v"], d["f"], cut)
