@@ -199,10 +199,16 @@ def upsert_raw_transactions(parsed_docs: DataFrame, strict: DataFrame | None, to
 # ----------------------------------------------------------- raw wallets
 
 
-def _first_doc_per_address(docs: DataFrame) -> DataFrame:
-    """Flags the document with the smallest doc_id of each exact address."""
-    w = Window.partitionBy("address").orderBy(F.col("doc_id").asc_nulls_last())
-    return docs.withColumn("_first", F.col("address").isNotNull() & (F.row_number().over(w) == 1))
+def _with_news(docs: DataFrame, news: DataFrame) -> DataFrame:
+    """Every document with the columns of ``news`` (one row per address), and a flag ``_first`` on the one with the
+    smallest doc_id of each exact address.
+
+    Documents without an address are spread by their doc_id, or they would all meet in one task.
+    """
+    key = F.coalesce("address", "doc_id").alias("_key")
+    w = Window.partitionBy("address", "_key").orderBy(F.col("doc_id").asc_nulls_last())
+    flagged = docs.select("*", key).withColumn("_first", F.col("address").isNotNull() & (F.row_number().over(w) == 1))
+    return flagged.join(news.withColumn("_key", F.col("address")), ["address", "_key"], "left").drop("_key")
 
 
 def register_wallets(docs: DataFrame, requests: DataFrame, run_ts) -> DataFrame:
@@ -215,7 +221,7 @@ def register_wallets(docs: DataFrame, requests: DataFrame, run_ts) -> DataFrame:
     addr = F.lower("address")
     wanted = (requests.filter((F.col("kind") == "register") & request_valid(addr))
               .select(addr.alias("address")).distinct())
-    flagged = _first_doc_per_address(docs).join(wanted.withColumn("_req", F.lit(True)), "address", "left")
+    flagged = _with_news(docs, wanted.withColumn("_req", F.lit(True)))
     reset = F.col("_first") & F.coalesce(F.col("_req"), F.lit(False))
     existing = flagged.select(
         "doc_id", "address",
@@ -240,7 +246,7 @@ def refresh_fetch_counts(docs: DataFrame, outcomes: DataFrame) -> DataFrame:
     ok = outcomes.filter((F.col("action") == "txlist") & (F.col("outcome") == "ok"))
     latest = (ok.groupBy(F.lower("wallet_address").alias("address"))
               .agg(F.max_by(F.struct("row_count", "landed_at"), F.col("seq")).alias("_ok")))
-    j = _first_doc_per_address(docs).join(latest, "address", "left")
+    j = _with_news(docs, latest)
     hit = F.coalesce(F.col("_first") & F.col("_ok").isNotNull(), F.lit(False))
     return (j.withColumn("transaction_count",
                          F.when(hit, F.col("_ok.row_count")).otherwise(F.col("transaction_count")))
@@ -253,7 +259,7 @@ def upsert_discovered_wallets(docs: DataFrame, counts: DataFrame, run_ts) -> Dat
     """Refresh or add discovered counterparties with their stored counts."""
     run = ts_lit(run_ts)
     c = counts.select("address", F.col("tx_count").alias("_n"), F.lit(True).alias("_seen"))
-    j = _first_doc_per_address(docs).join(c, "address", "left")
+    j = _with_news(docs, c)
     hit = F.col("_first") & F.coalesce(F.col("_seen"), F.lit(False))
     existing = j.select(
         "doc_id", "address", "added_at",

@@ -16,7 +16,7 @@ from chainmart.operators import normalize as N
 from chainmart.plans import inputs as I
 from chainmart.session import new_output_dir
 from chainmart.sources import explorer as E
-from chainmart.sources import raw as R
+from chainmart.sources import typed_copy as T
 from chainmart.sources import warehouse as W
 from chainmart.tables import DEFAULT_RUN_TS, mark_time
 
@@ -186,16 +186,37 @@ def scan_raw_transactions(spark: SparkSession, base: str) -> DataFrame:
     return I.scanned_transactions(spark, base)
 
 
-def changed_transactions_since(spark: SparkSession, base: str) -> DataFrame:
-    """Raw transactions fetched after the stored transaction sync mark."""
+def changed_transactions_since(spark: SparkSession, base: str, typed_store: str | None = None) -> DataFrame:
+    """Raw transactions fetched after the stored transaction sync mark.
+
+    With ``typed_store``, the folder that ``typed_raw_documents`` keeps, only the days since the mark are read;
+    otherwise all exported documents are parsed.
+    """
     wm = mark_time(I.sync_marks(spark, base), "transactions")
-    return R.changed_since(I.scanned_transactions(spark, base), "fetched_at", wm)
+    return I.changed_transactions(spark, base, wm, typed_store)
 
 
-def changed_wallets_since(spark: SparkSession, base: str) -> DataFrame:
-    """Raw wallets updated after the stored wallet sync mark."""
+def changed_wallets_since(spark: SparkSession, base: str, typed_store: str | None = None) -> DataFrame:
+    """Raw wallets updated after the stored wallet sync mark (``typed_store`` as for the transactions)."""
     wm = mark_time(I.sync_marks(spark, base), "wallets")
-    return R.changed_since(I.scanned_wallets(spark, base), "last_updated", wm)
+    return I.changed_wallets(spark, base, wm, typed_store)
+
+
+def typed_raw_documents(spark: SparkSession, base: str, typed_store: str | None = None, run: int = 0) -> DataFrame:
+    """Bring the typed copies of both raw stores up to their exports; returns the documents held per table and day.
+
+    Give each run a higher number than the one before; a repeated number replaces that run. Runs over the same
+    ``typed_store`` parse only documents that are new or changed.
+    """
+    typed_store = typed_store or new_output_dir(spark, "typed_raw_documents")
+    copies = {"raw_transactions": (T.transaction_copy(spark, typed_store), I.raw_transaction_docs(spark, base)),
+              "raw_wallets": (T.wallet_copy(spark, typed_store), I.raw_wallet_docs(spark, base))}
+    held = []
+    for name, (copy, docs) in copies.items():
+        copy.update(docs, run)
+        held.append(copy.changed_since(None).groupBy(F.to_date(copy.time).alias("day"))
+                    .agg(F.count(F.lit(1)).alias("documents")).select(F.lit(name).alias("table_name"), "day", "documents"))
+    return held[0].unionByName(held[1])
 
 
 def conform_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainmart.operators import models as M
 from chainmart.sources import raw as R
 from chainmart.sources.explorer import read_explorer_responses
+from chainmart.sources.typed_copy import transaction_copy, wallet_copy
 from chainmart.tables import read_table
 
 
@@ -60,6 +61,20 @@ def scanned_transactions(spark, base) -> DataFrame:
     return R.scan_raw_transactions(raw_transaction_docs(spark, base))
 
 
+def changed_transactions(spark, base, mark, typed_store: str | None = None) -> DataFrame:
+    """Raw transactions fetched after ``mark``, from the typed copy if there is one."""
+    if typed_store:
+        return transaction_copy(spark, typed_store).changed_since(mark)
+    return R.changed_since(scanned_transactions(spark, base), "fetched_at", mark)
+
+
+def changed_wallets(spark, base, mark, typed_store: str | None = None) -> DataFrame:
+    """Raw wallets updated after ``mark``, from the typed copy if there is one."""
+    if typed_store:
+        return wallet_copy(spark, typed_store).changed_since(mark)
+    return R.changed_since(scanned_wallets(spark, base), "last_updated", mark)
+
+
 def wallet_requests(spark, base) -> DataFrame:
     return read_table(spark, base, "wallet_requests")
 

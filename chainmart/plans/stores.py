@@ -24,8 +24,10 @@ FETCHED_COLUMNS = ["hash", "wallet_address", "from_address", "to_address", "valu
                    "gas_price", "timestamp", "block_number", "is_error", "fetched_at"]
 
 
-def _parsed_wallet_docs(spark, base) -> DataFrame:
-    return R.parse_raw_wallets(I.raw_wallet_docs(spark, base))
+def _wallet_store(spark, base) -> DataFrame:
+    """The raw wallet documents, those without an address too; a missing count is 0."""
+    parsed = R.parse_raw_wallets(I.raw_wallet_docs(spark, base))
+    return parsed.withColumn("transaction_count", F.coalesce("transaction_count", F.lit(0)))
 
 
 def apply_fetched_transactions(parsed_docs: DataFrame, strict: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def fetch_wallet_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     resp = I.responses(spark, base)
     outcomes, result = apply_replies(resp, R.parse_raw_transactions(I.raw_transaction_docs(spark, base)), out_dir)
 
-    docs = _parsed_wallet_docs(spark, base)
+    docs = _wallet_store(spark, base)
     requested = resp.select(F.col("wallet_address").alias("address"), F.lit("fetch").alias("kind"))
     new_wallets = G.ensure_wallets(docs, requested, run_ts).select("address", "added_at", "last_updated", "transaction_count")
     store = docs.unionByName(new_wallets, allowMissingColumns=True)
@@ -100,7 +102,7 @@ def upsert_raw_transactions(spark: SparkSession, base: str, out_dir: str | None
 def register_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
     """Registration requests applied to the raw wallet store."""
     out_dir = out_dir or new_output_dir(spark, "register_wallets")
-    out = G.register_wallets(_parsed_wallet_docs(spark, base), I.wallet_requests(spark, base), run_ts)
+    out = G.register_wallets(_wallet_store(spark, base), I.wallet_requests(spark, base), run_ts)
     return write_table(out, f"{out_dir}/raw_wallets")
 
 
@@ -112,7 +114,7 @@ def monitored_wallets(spark: SparkSession, base: str, list_limit: int = 1000, fe
     read, not when it is empty.
     """
     try:
-        docs = _parsed_wallet_docs(spark, base).filter(F.col("address").isNotNull())
+        docs = _wallet_store(spark, base).filter(F.col("address").isNotNull())
         listed = docs.orderBy(F.col("address").asc(), F.col("doc_id").asc()).limit(list_limit)
     except Exception:
         if fallback is None:
@@ -128,7 +130,7 @@ def monitored_wallets(spark: SparkSession, base: str, list_limit: int = 1000, fe
 def refresh_fetch_counts(spark: SparkSession, base: str) -> DataFrame:
     """Counts set from each wallet's latest successful txlist reply."""
     outcomes = E.fetch_outcomes(I.responses(spark, base), keep_landed_at=True)
-    return G.refresh_fetch_counts(_parsed_wallet_docs(spark, base), outcomes).select(
+    return G.refresh_fetch_counts(_wallet_store(spark, base), outcomes).select(
         "doc_id", "address", "transaction_count", "last_updated", "refreshed")
 
 
@@ -138,7 +140,7 @@ def upsert_discovered_wallets(spark: SparkSession, base: str, run_ts=DEFAULT_RUN
     out_dir = out_dir or new_output_dir(spark, "upsert_discovered_wallets")
     counts = D.counterparty_tx_counts(D.discover_counterparties(I.elements(spark, base)),
                                       I.scanned_transactions(spark, base))
-    out = G.upsert_discovered_wallets(_parsed_wallet_docs(spark, base), counts, run_ts)
+    out = G.upsert_discovered_wallets(_wallet_store(spark, base), counts, run_ts)
     return write_table(out, f"{out_dir}/raw_wallets").drop("balance_eth")
 
 
@@ -172,18 +174,12 @@ def lookup_wallets(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------- warehouse loads
 
-def _transaction_batch(spark, base, run_ts, since=None) -> DataFrame:
-    scanned = I.scanned_transactions(spark, base)
-    if since is not None:
-        scanned = R.changed_since(scanned, "fetched_at", since)
-    return G.transaction_batch(W.conform_transactions(scanned, run_ts))
+def _transaction_batch(spark, base, run_ts) -> DataFrame:
+    return G.transaction_batch(W.conform_transactions(I.scanned_transactions(spark, base), run_ts))
 
 
-def _wallet_batch(spark, base, run_ts, since=None) -> DataFrame:
-    scanned = I.scanned_wallets(spark, base)
-    if since is not None:
-        scanned = R.changed_since(scanned, "last_updated", since)
-    return G.wallet_batch(W.conform_wallets(scanned, run_ts))
+def _wallet_batch(spark, base, run_ts) -> DataFrame:
+    return G.wallet_batch(W.conform_wallets(I.scanned_wallets(spark, base), run_ts))
 
 
 def load_transactions(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
@@ -216,12 +212,15 @@ def merge_report(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS) -> DataF
     return G.merge_report(I.dw_transactions(spark, base), _transaction_batch(spark, base, run_ts))
 
 
-def incremental_sync(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
+def incremental_sync(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None,
+                     typed_store: str | None = None) -> DataFrame:
     """Load raw documents changed since the sync marks and advance the marks.
 
     Writes both warehouse tables and the marks; each mark becomes the largest
     time read for its table, saved after the write, and stays when its delta
-    is empty. Returns the transaction table.
+    is empty. With ``typed_store``, the folder that ``typed_raw_documents``
+    keeps, only the days since the marks are read; otherwise all documents are
+    parsed. Returns the transaction table.
     """
     out_dir = out_dir or new_output_dir(spark, "incremental_sync")
     marks = I.sync_marks(spark, base)
@@ -229,10 +228,8 @@ def incremental_sync(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS, out_
     wallet_mark = mark_time(marks, "wallets")
 
     # each delta is parsed once and written; the batch and the new marks read it back
-    tx_delta = write_table(R.changed_since(I.scanned_transactions(spark, base), "fetched_at", tx_mark),
-                           f"{out_dir}/transaction_delta")
-    wallet_delta = write_table(R.changed_since(I.scanned_wallets(spark, base), "last_updated", wallet_mark),
-                               f"{out_dir}/wallet_delta")
+    tx_delta = write_table(I.changed_transactions(spark, base, tx_mark, typed_store), f"{out_dir}/transaction_delta")
+    wallet_delta = write_table(I.changed_wallets(spark, base, wallet_mark, typed_store), f"{out_dir}/wallet_delta")
     tx_batch = G.transaction_batch(W.conform_transactions(tx_delta, run_ts))
     wallet_batch = G.wallet_batch(W.conform_wallets(wallet_delta, run_ts))
     tx_read = tx_delta.agg(F.max("fetched_at")).collect()[0][0]

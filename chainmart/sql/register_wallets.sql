@@ -2,7 +2,7 @@ with docs as (
   select doc_id, json_extract_string(doc, '$.address') as address,
          cast(cast(json_extract_string(doc, '$.added_at."$date"') as timestamptz) as timestamp) as added_at,
          cast(cast(json_extract_string(doc, '$.last_updated."$date"') as timestamptz) as timestamp) as last_updated,
-         try_cast(json_extract_string(doc, '$.transaction_count') as integer) as transaction_count,
+         coalesce(try_cast(json_extract_string(doc, '$.transaction_count') as integer), 0) as transaction_count,
          try_cast(json_extract_string(doc, '$.balance_eth') as double) as balance_eth
   from raw_wallets
 ), wanted as (
