@@ -92,3 +92,30 @@ def test_added_wallets_are_known_to_the_next_run(spark, sf001, tmp_path):
     assert n and spark.read.parquet(store).count() == before + n
     assert not stores.ensure_wallets(spark, sf001, store=store).count()
     assert spark.read.parquet(store).count() == before + n
+
+
+HISTORY = ("metric_id string, table_name string, column_name string, metric_name string, dimension string, dimension_value string, "
+           "bucket_end timestamp_ntz, metric_value double, updated_at timestamp_ntz")
+
+
+def test_row_count_of_a_run_against_earlier_runs(spark):
+    """Seven runs of mean 11 and deviation 1; the first was measured twice, and its later value counts."""
+    counts = [10, 12, 10, 12, 10, 12, 11]
+    history = [(f"m{i}", "stg_wallets", None, "row_count", None, None, day(i), float(n), day(i, 2)) for i, n in enumerate(counts)]
+    history += [("old", "stg_wallets", None, "row_count", None, None, day(0), 99.0, day(0, 1)),
+                ("other", "stg_transactions", None, "row_count", None, None, day(3), 500.0, day(3))]
+    for rows, z, flagged in ((15, 4.0, True), (14, 3.0, False)):
+        found = anomalies.volume_anomalies(spark.range(rows), spark.createDataFrame(history, HISTORY), "2024-02-01 00:00:00").collect()
+        assert [tuple(r)[1:] for r in found] == [(rows, pytest.approx(11), pytest.approx(1), pytest.approx(z), flagged)]
+
+
+def test_a_value_missing_from_a_run_counts_as_zero(spark):
+    """Wallets per activity flag: `false` is missing from the fourth run, and from the new one."""
+    history = [(f"{v}{i}", "fct_wallet_activity", None, "dimension", "is_active", v, day(i), float(n), day(i))
+               for v, n in (("true", 2), ("false", 3)) for i in range(7) if (v, i) != ("false", 3)]
+    active = spark.createDataFrame([(True,), (True,)], "is_active boolean")
+    found = {r["dimension_value"]: r for r in anomalies.dimension_anomalies(active, spark.createDataFrame(history, HISTORY), "2024-02-01 00:00:00").collect()}
+    assert sorted(found) == ["false", "true"]
+    assert found["true"]["metric_value"] == 2 and found["true"]["z_score"] is None and not found["true"]["is_anomalous"]
+    assert found["false"]["metric_value"] == 0 and found["false"]["training_avg"] == pytest.approx(18 / 7)
+    assert found["false"]["z_score"] == pytest.approx(-2.26779, abs=1e-4) and not found["false"]["is_anomalous"]
