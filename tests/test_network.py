@@ -96,6 +96,22 @@ def test_circle_limits_are_exact(spark):
     assert {r["address"] for r in got.collect()} == {"a", "d"}
 
 
+def test_triangles_with_a_busy_pair_are_gathered_only_where_all_three_pay(spark):
+    """Two exchanges pay each other every hour; each of many customers closes one triangle with them."""
+    hours = dt.timedelta(hours=1)
+    moves = [(0, f"x{i}", None, "x", "y", Decimal(2), 1, 1, False, START + i * hours) for i in range(2000)]
+    for i in range(40):
+        moves += [(0, f"to{i}", None, "y", f"c{i}", Decimal(2), 1, 1, False, START + 50 * i * hours + hours / 2),
+                  (0, f"back{i}", None, f"c{i}", "x", Decimal(2), 1, 1, False, START + 50 * i * hours + hours)]
+    table = T.transfers(spark.createDataFrame(moves, STAGED))
+    want = circles_by_hand(moves, 1, Decimal("0.5"))
+    got = [tuple(r) for r in circles.circular_transfers(table, 1).collect()]
+    assert want and len(got) == len(want) and set(got) == set(want)
+    cells = [(p, 0, a, b, True) for p in range(3) for a, b in ((1, 2), (2, 3))] + [(2, 0, 3, 1, False), (1, 1, 3, 1, True)]
+    found = circles.rings(spark.createDataFrame(cells, "period bigint, band bigint, from_id bigint, to_id bigint, starts boolean"))
+    assert {tuple(r) for r in found.collect()} == {(2, 0, 1, 2, 3), (2, 0, 2, 3, 1)}
+
+
 def test_related_wallets_equal_a_comparison_of_all_pairs(spark):
     for seed, wallets, others in ((1, 60, 40), (2, 80, 400), (3, 30, 8)):
         rnd = random.Random(seed)
