@@ -138,6 +138,15 @@ def test_related_wallets_equal_a_comparison_of_all_pairs(spark):
         assert want and len(got) == len(want) and {(r[0], r[1]): (r[2], r[3]) for r in got} == want
 
 
+def test_only_wallets_that_may_be_related_are_compared_in_full(spark):
+    """All wallets share two partners of 40; two of them share 20 more."""
+    links = [(f"w{w}", p) for w in range(30) for p in ["hub", "exchange", *(f"p{w}-{i}" for i in range(18)), *(f"q{w // 2 if w < 2 else w}-{i}" for i in range(20))]]
+    rare = partners._rare_partners(spark.createDataFrame(links, "wallet string, partner string"), 2, 0.04)
+    assert rare.filter("partner = 'hub'").count() == 30
+    found = partners._candidates(rare, 3, 0.2).select("wallet_a", "wallet_b").collect()
+    assert [tuple(r) for r in found] == [("w0", "w1")]
+
+
 def test_no_transfers_give_empty_results(spark):
     none = spark.createDataFrame([], STAGED)
     assert influence.address_influence(influence.links(T.payments(none))).count() == 0
