@@ -20,10 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainmart.functions.addresses import request_valid
+from chainmart.functions.packing import with_packed, with_unpacked
 from chainmart.operators.ids import assign_ids, current_max_id
 from chainmart.sources.warehouse import TX_COLUMNS, WALLET_COLUMNS
 from chainmart.tables import ts_lit
 
+TX_TEXTS = ["hash", "wallet_address", "from_address", "to_address"]
+
 # ------------------------------------------------------------ helpers
 
 
@@ -38,7 +41,8 @@ def transaction_batch(conformed: DataFrame) -> DataFrame:
     """Loadable conformed rows, one per exact hash: earliest ``fetched_at``,
     then smallest ``doc_id``."""
     ok = conformed.filter(F.col("reject_reason").isNull())
-    return first_per_key(ok, "hash", [F.col("fetched_at").asc_nulls_last(), F.col("doc_id").asc()])
+    first = first_per_key(with_packed(ok, TX_TEXTS), "hash", [F.col("fetched_at").asc_nulls_last(), F.col("doc_id").asc()])
+    return with_unpacked(first, TX_TEXTS)
 
 
 def wallet_batch(conformed: DataFrame) -> DataFrame:

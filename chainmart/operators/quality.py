@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Declared uniqueness checks: (table, column).
@@ -95,25 +95,31 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
             .groupBy(column).agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def _short_value(column: str) -> Column:
+    """A value as at most 16 bytes that tell it apart: its text, or the MD5 of a longer one."""
+    text = F.col(column).cast("string")
+    return F.when(F.octet_length(text) < 16, text.cast("binary")).otherwise(F.unhex(F.md5(text)))
+
+
 def unique_failures(tables: dict[str, DataFrame], checks=UNIQUE_CHECKS) -> list[tuple]:
     """(table, column, "unique", "error", distinct duplicated values) per check.
 
-    All checks are answered by one aggregate over the union of
-    (table, column, value), for which each table is read once; only the
-    per-check counts reach the driver.
+    All checks are answered by one aggregate over the union of (number of
+    the check, value), for which each table is read once; only the per-check
+    counts reach the driver.
     """
-    by_table: dict[str, list[str]] = {}
-    for t, c in checks:
-        by_table.setdefault(t, []).append(c)
-    parts = [tables[t].select(F.lit(t).alias("table_name"), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])))
-        .filter(F.col("value").isNotNull()) for t, cols in by_table.items()]
+    by_table: dict[str, list[tuple[int, str]]] = {}
+    for i, (t, c) in enumerate(checks):
+        by_table.setdefault(t, []).append((i, c))
+    parts = [tables[t].select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("number"), _short_value(c).alias("value")) for i, c in columns])))
+        .filter(F.col("value").isNotNull()) for t, columns in by_table.items()]
     dup = (reduce(DataFrame.unionByName, parts)
-           .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("number", "value").agg(F.count(F.lit(1)).alias("n"))
            .filter(F.col("n") > 1)
-           .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
-    found = {(r["table_name"], r["column_name"]): r["failures"] for r in dup.collect()}
-    return [(t, c, "unique", "error", int(found.get((t, c), 0))) for t, c in checks]
+           .groupBy("number").agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
+    found = {r["number"]: r["failures"] for r in dup.collect()}
+    return [(t, c, "unique", "error", int(found.get(i, 0))) for i, (t, c) in enumerate(checks)]
 
 
 def with_status(df: DataFrame) -> DataFrame:

@@ -58,9 +58,10 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     """Write ``df`` as Parquet and return the table read back.
 
     ``overwrite`` fully replaces the folder; never point it at a folder the
-    plan of ``df`` reads from.
+    plan of ``df`` reads from. Hex digits, most of these tables' bytes, are
+    shortened by Zstandard but not by the default codec.
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
