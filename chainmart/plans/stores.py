@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainmart.functions.addresses import normalized_address
+from chainmart.functions.packing import with_packed, with_unpacked
 from chainmart.operators import discovery as D
 from chainmart.operators import merge as G
 from chainmart.operators import normalize as N
@@ -47,9 +48,8 @@ def apply_fetched_transactions(parsed_docs: DataFrame, strict: DataFrame) -> Dat
                        F.struct(F.lit(1).alias("g"), F.lit(None).cast("timestamp_ntz").alias("t"),
                                 F.lit(None).cast("string").alias("d"), F.col("seq").alias("s"),
                                 F.col("position").alias("p")).alias("_o")))
-    both = stored.unionByName(fetched)
-    w = Window.partitionBy("hash").orderBy(F.col("_o").desc())
-    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*FETCHED_COLUMNS)
+    newest = G.first_per_key(with_packed(stored.unionByName(fetched), G.TX_TEXTS), "hash", [F.col("_o").desc()])
+    return with_unpacked(newest, G.TX_TEXTS).select(*FETCHED_COLUMNS)
 
 
 def apply_replies(replies: DataFrame, transaction_docs: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
