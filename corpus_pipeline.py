@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chainmart.llm import contamination, mixing, quality_votes, repeats, simhash
 from chainmart.llm.corpus import read_corpus, staged
 
+#: Passages of this length that stand in two places are cut. Fifty words with their spaces are hardly ever shorter.
+REPEATED_BYTES = 250
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_votes.without_low_quality(docs, read_corpus(spark, folder, "labels"))
@@ -21,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return repeats.without_repeats(docs)
+    return repeats.without_repeats(docs, length=REPEATED_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus pipeline from documents to a mix."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -25,3 +27,18 @@ def test_stages_keep_clean_documents(spark, sf001, tmp_path):
     assert 900002 not in seen["benchmark decontamination"]
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() == docs.count() and result.columns == docs.columns
+
+
+def test_repeated_passages_of_over_fifty_words_are_cut(spark):
+    # Made up: words of three to six letters, so that the shared passage has far fewer than 400 bytes.
+    draw = random.Random(3)
+
+    def words(n):
+        return " ".join("".join(draw.choice("abcdefgh") for _ in range(draw.randrange(3, 7))) for _ in range(n))
+
+    shared = words(55)
+    texts = [f"{words(80)} {shared} {words(80)}" for _ in range(2)] + [words(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    assert len(shared) < 400 and kept[2] == texts[2]
+    assert all(len(kept[i]) <= len(texts[i]) - len(shared) and shared[:20] not in kept[i] for i in (0, 1))
