@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from chainmart.llm import (chat, compression, contamination, graph, hidden_markov, language, licenses, mixing, quality_votes,
+from chainmart.llm import (chat, compression, contamination, graph, hidden_markov, jobs, language, licenses, mixing, quality_votes,
                            repeats, simhash)
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -115,6 +115,18 @@ def test_cut_texts_have_whole_characters(spark):
     assert len(kept[0].text) <= 5 and kept[2].text == "clean ü"
 
 
+def test_repeated_text_returns_what_is_left(spark, tmp_path):
+    draw = random.Random(4)
+    shared = "".join(draw.choice("abcde fgh") for _ in range(420))
+    # The last two share the first byte of é and è, too, which leaves half a character of each.
+    texts = ["one " + shared + " two", "three" + shared, "clean ü", None, "x" + shared[::-1] + "é", "y" + shared[::-1] + "è"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in jobs.repeated_text(spark, str(tmp_path)).collect()}
+    assert [found[i].text for i in range(6)] == ["one  two", "three", "clean ü", "", "x\ufffd", "y\ufffd"]
+    left = [b"one  two", b"three", "clean ü".encode(), b"", b"x\xa9", b"y\xa8"]
+    assert [found[i].kept_sha256 for i in range(6)] == [hashlib.sha256(x).hexdigest() for x in left]
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 1])
 def test_benchmark_passages(spark, monkeypatch, block_words):
     monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
